@@ -25,11 +25,16 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An unquoted empty cell reads as NULL and a quoted one (``""``) as the empty
+# string.  Spark maps both to its ``nullValue`` when that is empty, so the
+# reader uses a control character that never occurs in the data instead.
+NULL_SENTINEL = "\u0001"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_SENTINEL,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -56,7 +61,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...]) -> D
     """Read a CSV by its header with every cell as text.
 
     An unquoted empty cell is NULL; ``""`` is the empty string; spaces inside
-    cells are kept.
+    cells are kept.  A cell holding only U+0001 would also read as NULL.
     """
     df = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
     missing = [c for c in columns if c not in df.columns]
