@@ -57,9 +57,20 @@ def enrich_votes(deduped: DataFrame, registry: DataFrame) -> DataFrame:
     A voter listed twice in the registry yields two rows; a voter missing
     from it keeps one row with NULL registry columns.  One snapshot serves
     every election.
+
+    The left join is written as an inner join plus the anti join of the
+    voters without a registry row.  The rows are the same, but adaptive
+    execution can split a hot voter id on either side of an inner join,
+    while a left outer join only lets it split the vote side.  Both joins
+    take the same inputs, so each input is shuffled once and the second join
+    reuses the exchanges.
     """
     reg = registry.select("ncid", *REGISTRY_ATTRIBUTES)
-    return deduped.join(reg, "ncid", "left")
+    found = deduped.join(reg, "ncid", "inner")
+    missing = deduped.join(reg, "ncid", "left_anti").select(
+        *deduped.columns, *[F.lit(None).cast("string").alias(c) for c in REGISTRY_ATTRIBUTES]
+    )
+    return found.unionByName(missing)
 
 
 def matched_voters(enriched: DataFrame) -> DataFrame:

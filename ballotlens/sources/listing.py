@@ -21,6 +21,11 @@ log = logging.getLogger(__name__)
 
 ELECTION_COLUMNS = ("file_name", "election_lbl", "election_date", "election_year")
 
+# Largest listing whose elections table is broadcast to every join.  The
+# table has one short row per stats file, so this many rows stay far below
+# a megabyte.
+MAX_BROADCAST_ELECTIONS = 100_000
+
 
 class NoStatsFilesError(RuntimeError):
     """The stats listing holds no stats file at all."""
@@ -35,9 +40,12 @@ def discover_elections(listing: DataFrame, *, validate: bool = True) -> DataFram
     ``voter_stats_*.txt`` file raises :class:`NoStatsFilesError`.
 
     Validation runs one small job over the listing, which has one row per
-    file of the stats folder; no table rows are read.
+    file of the stats folder; no table rows are read.  Its count also bounds
+    the elections table, which is then marked for broadcast so that joining
+    it to the history never shuffles the history.
     """
     names = listing.select(F.col("file_name"))
+    listed = None
     if validate:
         checked = (
             names.where(F.col("file_name").startswith(STATS_FILE_PREFIX) & F.col("file_name").endswith(".txt"))
@@ -51,15 +59,19 @@ def discover_elections(listing: DataFrame, *, validate: bool = True) -> DataFram
         )
         if checked["stats_files"] == 0:
             raise NoStatsFilesError("the stats listing holds no voter_stats_*.txt file")
+        listed = checked["stats_files"]
         for name in sorted(checked["skipped"]):
             log.warning("skipping stats file %s: its name holds no YYYYMMDD date", name)
     stamp = F.regexp_extract("file_name", STATS_FILE_PATTERN, 1)
-    return names.where(F.col("file_name").rlike(STATS_FILE_PATTERN)).select(
+    elections = names.where(F.col("file_name").rlike(STATS_FILE_PATTERN)).select(
         F.col("file_name"),
         stamp_to_label(stamp).alias("election_lbl"),
         stamp_to_date(stamp).alias("election_date"),
         F.substring(stamp, 1, 4).cast("int").alias("election_year"),
     )
+    if listed is not None and listed <= MAX_BROADCAST_ELECTIONS:
+        elections = F.broadcast(elections)
+    return elections
 
 
 def election_from_label(spark: SparkSession, label: str) -> DataFrame:
@@ -70,7 +82,7 @@ def election_from_label(spark: SparkSession, label: str) -> DataFrame:
     """
     lbl, iso, year = label_parts(label)
     stamp = iso.replace("-", "")
-    return spark.range(1).select(
+    return F.broadcast(spark.range(1)).select(
         F.lit(f"{STATS_FILE_PREFIX}{stamp}.txt").alias("file_name"),
         F.lit(lbl).alias("election_lbl"),
         F.lit(iso).alias("election_date"),

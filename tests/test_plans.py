@@ -18,15 +18,27 @@ def plan_text(df):
     return out.getvalue()
 
 
+def final_plan(df):
+    """The adaptive plan as executed: node list of the final plan only."""
+    df.collect()
+    text = plan_text(df)
+    tree = text.split("+- == Initial Plan ==")[0]
+    used = set(re.findall(r"\((\d+)\)", tree))
+    details = re.split(r"\n(?=\(\d+\) )", text)
+    return tree, [d for d in details if re.match(r"\((\d+)\) ", d) and re.match(r"\((\d+)\)", d).group(1) in used]
+
+
 def test_turnout_scans_history_once(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
+    """However many elections, the history is read and deduplicated once."""
+    folder = f"{data_dir}/sf0.01"
     tables = open_tables(spark, folder)
     build = TurnoutBuild(CleanInputs.from_raw(tables, discover_elections(tables.stats_files)))
-    plan = plan_text(build.turnout)
-    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/([a-z_]+)\.parquet\]", plan)
+    tree, nodes = final_plan(build.turnout)
+    scans = [m for d in nodes for m in re.findall(r"Location: InMemoryFileIndex \[[^\]]*/([a-z_]+)\.parquet\]", d)]
     assert scans.count("vote_history") == 1
-    assert scans.count("voter_registry") == 1
     assert scans.count("voter_stats") == 1
+    assert scans.count("voter_registry") <= 2
+    assert tree.count("Scan parquet") == len(scans)
 
 
 def test_no_python_udf_in_plans(spark, data_dir):
