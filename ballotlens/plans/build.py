@@ -55,10 +55,17 @@ class CleanInputs:
 
 
 class TurnoutBuild:
-    """All intermediate and final tables of the turnout build."""
+    """All intermediate and final tables of the turnout build.
 
-    def __init__(self, inputs: CleanInputs):
+    ``enriched`` may be given when the voter-registry join has already been
+    materialized (for instance written once by a publishing job), so that the
+    turnout and the quality reports both start from it.
+    """
+
+    def __init__(self, inputs: CleanInputs, enriched: DataFrame | None = None):
         self.inputs = inputs
+        if enriched is not None:
+            self.__dict__["enriched"] = enriched
 
     @property
     def elections(self) -> DataFrame:

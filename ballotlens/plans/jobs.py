@@ -18,7 +18,7 @@ from ballotlens.operators.catalogue import election_catalogue
 from ballotlens.operators.cleaning import clean_history, clean_registry, clean_stats
 from ballotlens.plans.build import CleanInputs, TurnoutBuild
 from ballotlens.schemas import KEY
-from ballotlens.sources.csv_io import write_csv
+from ballotlens.sources.csv_io import CSV_WRITE_OPTIONS, write_csv
 from ballotlens.sources.listing import discover_elections, election_from_label
 from ballotlens.sources.tables import Tables
 from ballotlens.sources.workspace import new_run_id, read_latest_parquet, run_path, write_parquet_version
@@ -73,13 +73,15 @@ def publish_all_elections(tables: Tables, out_dir: str, run_id: str | None = Non
     elections = discover_elections(tables.stats_files)
     staged = stage_cleaned_inputs(tables, f"{out_dir}/staged", run_id)
     clean = {name: spark.read.parquet(path) for name, path in staged.paths.items()}
-    build = TurnoutBuild(CleanInputs(clean["history"], clean["registry"], clean["stats"], elections))
+    inputs = CleanInputs(clean["history"], clean["registry"], clean["stats"], elections)
     out = Published(run_id, dict(staged.paths))
+    # The voter-registry join feeds both the turnout and the QA summary:
+    # write it once so neither recomputes the dedupe and the join.
+    out.paths["enriched"] = write_parquet_version(TurnoutBuild(inputs).enriched, f"{out_dir}/enriched", run_id)
+    build = TurnoutBuild(inputs, enriched=spark.read.parquet(out.paths["enriched"]))
     out.paths["turnout"] = write_parquet_version(build.turnout, f"{out_dir}/turnout", run_id)
     turnout = spark.read.parquet(out.paths["turnout"])
-    out.paths["turnout_csv"] = write_csv(
-        turnout, run_path(f"{out_dir}/turnout_csv", run_id), order_by=KEY, single_file=True
-    )
+    out.paths["turnout_csv"] = write_csv(turnout, run_path(f"{out_dir}/turnout_csv", run_id), order_by=KEY)
     out.paths["qa_summary_csv"] = write_csv(
         build.qa, run_path(f"{out_dir}/qa_summary_csv", run_id), order_by=("election_date",), single_file=True
     )
@@ -98,7 +100,7 @@ def write_exception_lists(build: TurnoutBuild, out_dir: str, run_id: str) -> dic
     for name, rows in lists.items():
         base = run_path(f"{out_dir}/{name}", run_id)
         rows.hint("rebalance", "election_date").write.mode("errorifexists").partitionBy("election_date").options(
-            header="true", quote='"', escape='"', nullValue="", emptyValue='""'
+            **CSV_WRITE_OPTIONS
         ).csv(base)
         paths[name] = base
     empties = _elections_without_rows(build)
@@ -147,7 +149,7 @@ def build_one_election(
     out = Published(run_id)
     out.paths["turnout"] = write_parquet_version(build.turnout, f"{out_dir}/turnout", run_id)
     turnout = spark.read.parquet(out.paths["turnout"])
-    out.paths["turnout_csv"] = write_csv(turnout, run_path(f"{out_dir}/turnout_csv", run_id), single_file=True)
+    out.paths["turnout_csv"] = write_csv(turnout, run_path(f"{out_dir}/turnout_csv", run_id))
     out.paths["qa_summary_csv"] = write_csv(build.qa, run_path(f"{out_dir}/qa_summary_csv", run_id), single_file=True)
     out.paths.update(write_exception_lists(build, out_dir, run_id))
     profile = quality.label_profile(history)
@@ -167,13 +169,12 @@ def build_one_election(
 
 
 def write_catalogue(tables: Tables, out_dir: str, run_id: str | None = None) -> str:
-    """The election catalogue as one CSV sorted by date then description."""
+    """The election catalogue as a CSV sorted by date then description."""
     run_id = run_id or new_run_id()
     return write_csv(
         election_catalogue(tables.vote_history),
         run_path(f"{out_dir}/election_catalogue_csv", run_id),
         order_by=("election_date", "election_desc"),
-        single_file=True,
     )
 
 

@@ -184,7 +184,7 @@ def ordered_turnout(spark: SparkSession, folder: str) -> DataFrame:
     one CSV in that order."""
     positioned = with_position(_turnout(spark, folder), KEY).select("position", *TURNOUT_COLUMNS)
     path = run_path(work_folder(spark, "ordered_turnout"), new_run_id())
-    write_csv(positioned, path, order_by=("position",), single_file=True)
+    write_csv(positioned, path, order_by=("position",))
     return positioned
 
 
@@ -192,7 +192,7 @@ def published_turnout_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Write the turnout CSV, then read it back by header as the dashboard
     does."""
     path = run_path(work_folder(spark, "turnout_csv"), new_run_id())
-    write_csv(_turnout(spark, folder), path, order_by=KEY, single_file=True)
+    write_csv(_turnout(spark, folder), path, order_by=KEY)
     return read_turnout_csv(spark, path)
 
 

@@ -2,9 +2,14 @@
 
 Published CSVs have a header, quote with ``"`` and escape a quote by doubling
 it, write NULL as an empty cell and an empty string as ``""``, and keep
-leading and trailing spaces inside cells.  Spark writes a folder of part
-files; a one-file export coalesces the *sorted* result into one writer, which
-keeps the global order (the sort itself stays distributed).
+leading and trailing spaces inside cells.
+
+A sorted export is range-partitioned and written as ordered part files, each
+with its header: reading the folder, or concatenating the parts in name order
+without the repeated headers, gives the one sorted CSV, and no single task
+handles the whole table.  Only outputs bounded by the number of elections
+(QA summaries, reconciliation figures, label reports) are written by one
+writer as a single file.
 """
 
 from __future__ import annotations
@@ -44,9 +49,10 @@ CSV_READ_OPTIONS = {
 def write_csv(df: DataFrame, path: str, *, order_by: tuple[str, ...] = (), single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header into a new folder ``path``.
 
-    ``order_by`` sorts ascending with NULLs last (binary text order).  With
-    ``single_file`` the sorted partitions are concatenated by one writer.
-    An empty frame still writes a header-only file.
+    ``order_by`` sorts ascending with NULLs last (binary text order) into
+    ordered part files.  ``single_file`` concatenates the sorted partitions in
+    one writer; use it only for small, bounded outputs.  An empty frame still
+    writes a header-only file.
     """
     out = df
     if order_by:
