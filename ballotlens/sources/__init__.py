@@ -1,9 +1,14 @@
 """Sources and sinks: raw tables, raw text lines, map features, CSV exports."""
 
 from ballotlens.sources.csv_io import read_csv_text, read_turnout_csv, write_csv
-from ballotlens.sources.extract_lines import scan_history_lines, scan_registry_lines, scan_stats_lines
+from ballotlens.sources.extract_lines import (
+    read_text_lines,
+    scan_history_lines,
+    scan_registry_lines,
+    scan_stats_lines,
+)
 from ballotlens.sources.features import county_features, read_geojson_features
-from ballotlens.sources.listing import NoStatsFilesError, discover_elections, election_from_label
+from ballotlens.sources.listing import NoStatsFilesError, discover_elections, election_from_label, list_folder
 from ballotlens.sources.tables import Tables, open_tables
 
 __all__ = [
@@ -12,9 +17,11 @@ __all__ = [
     "county_features",
     "discover_elections",
     "election_from_label",
+    "list_folder",
     "open_tables",
     "read_csv_text",
     "read_geojson_features",
+    "read_text_lines",
     "read_turnout_csv",
     "scan_history_lines",
     "scan_registry_lines",

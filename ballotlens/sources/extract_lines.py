@@ -15,7 +15,7 @@ are split with ``split`` and fields picked by position with ``get``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.functions.text import clean_field, empty_to_null, is_present, whole_number
@@ -134,3 +134,20 @@ def scan_stats_lines(lines: DataFrame) -> DataFrame:
             value = whole_number(value)
         cols.append(value.alias(name))
     return split.select(*cols).where(F.col("total_voters").isNotNull())
+
+
+def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw lines of tab-separated text files as ``(line_id, file_name, line)``.
+
+    Lines are split on ``\n``, ``\r\n`` or ``\r`` by Spark's text reader,
+    which keeps the bytes of each line as they are (invalid UTF-8 included),
+    so the scans above can skip or reject them.  No string function touches
+    the line before that check, since one would replace undecodable bytes.
+    ``line_id`` is unique but not consecutive.
+    """
+    text = spark.read.text(paths)
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").cast("binary").alias("line"),
+    )

@@ -88,3 +88,23 @@ def election_from_label(spark: SparkSession, label: str) -> DataFrame:
         F.lit(iso).alias("election_date"),
         F.lit(year).cast("int").alias("election_year"),
     )
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing of a folder as ``(file_name, modified_ts)``, empty files included.
+
+    The listing is read through the Hadoop file system on the driver, as
+    Spark itself lists input folders; file-based sources skip zero-byte
+    files, and an empty stats file must still give its election.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    statuses = path.getFileSystem(conf).listStatus(path)
+    rows = [
+        (s.getPath().getName(), s.getModificationTime())
+        for s in statuses
+        if s.isFile() and not s.getPath().getName().startswith((".", "_"))
+    ]
+    listing = spark.createDataFrame(rows, "file_name string, modified_ms long")
+    return listing.select("file_name", F.timestamp_millis("modified_ms").alias("modified_ts"))
