@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ballotlens.functions.measures import clamp01, ratio
 from ballotlens.schemas import ALL, DIMS, HIGH_PERCENTILE, LOW_PERCENTILE, MIN_COUNTIES_FOR_BOUNDS
 
+
 def _zero() -> Column:
     return F.lit(0).cast("long")
 
@@ -89,9 +90,11 @@ def with_scale(counties: DataFrame, slice_cols: Sequence[str], rate: str = "turn
     1.0 when ``n < 5``) and ``scaled``.  Ties count as separate values.
     """
     part = [F.col(c) for c in slice_cols]
-    w_all = Window.partitionBy(*part)
-    w_sorted = Window.partitionBy(*part).orderBy(F.col(rate).asc_nulls_last())
     r = F.col(rate)
+    # One ordering serves every window below, so the rows are sorted once:
+    # row numbers use the running frame, counts and bounds the whole slice.
+    w_sorted = Window.partitionBy(*part).orderBy(r.asc_nulls_last())
+    w_all = w_sorted.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n = F.col("n")
     idx = F.col("_idx")
     lo_idx = F.floor(F.lit(LOW_PERCENTILE).cast("double") * (n - 1).cast("double"))
