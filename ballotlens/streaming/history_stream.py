@@ -9,7 +9,8 @@ Two jobs are offered.
 
 ``run_dedupe_stream`` keeps one row per (election, voter) with the smallest
 non-NULL county seen so far.  A streaming aggregation holds that state; each
-micro-batch emits the rows it changed, which are appended to a log.  Because
+micro-batch emits the rows it changed, which are appended to a log
+partitioned by election and batch.  Because
 ``min`` is idempotent, a batch replayed after a failure may append the same
 rows again without changing the table, which is the minimum over the log.
 
@@ -42,6 +43,9 @@ from ballotlens.schemas import KEY, TURNOUT_COLUMNS
 
 BATCH = "batch"
 ATTEMPT = "attempt"
+# Logs are read with their schema so partition values keep their types
+# (an election date folder must stay text, not become a date).
+VOTER_LOG_SCHEMA = f"ncid string, voted_county_desc string, election_date string, {BATCH} long"
 
 
 def new_attempt_id() -> str:
@@ -71,9 +75,9 @@ def election_votes(history: DataFrame, elections: DataFrame) -> DataFrame:
 
 def _append_changes(log_dir: str):
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(
-            log_dir
-        )
+        changed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            "election_date", BATCH
+        ).parquet(log_dir)
 
     return write
 
@@ -107,7 +111,7 @@ def run_dedupe_stream(
 
 def read_dedupe_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current per-voter table: the smallest county logged for each voter."""
-    log = spark.read.parquet(table_dir)
+    log = spark.read.schema(VOTER_LOG_SCHEMA).parquet(table_dir)
     return log.groupBy("election_date", "ncid").agg(F.min("voted_county_desc").alias("voted_county_desc"))
 
 
@@ -202,11 +206,12 @@ class TurnoutUpsert:
 
     def _prior_voters(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """Per voter of ``keys``: the smallest county logged by earlier
-        batches.  The log is semi-joined to the batch's voters before it is
-        aggregated, so only their rows are grouped."""
+        batches.  The log is partitioned by election, and semi-joined to the
+        batch's voters before it is aggregated, so elections the batch does
+        not touch are pruned and only its voters' rows are grouped."""
         schema = "election_date string, ncid string, prior_county string, seen boolean"
         try:
-            log = self.spark.read.parquet(self.tables.voters)
+            log = self.spark.read.schema(VOTER_LOG_SCHEMA).parquet(self.tables.voters)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], schema)
@@ -289,7 +294,7 @@ class TurnoutUpsert:
         # Voter log last: later batches read only batches before their own.
         changes.select("election_date", "ncid", "voted_county_desc").withColumn(
             BATCH, F.lit(batch_id).cast("long")
-        ).write.mode("append").partitionBy(BATCH).parquet(self.tables.voters)
+        ).write.mode("append").partitionBy("election_date", BATCH).parquet(self.tables.voters)
 
 
 def run_turnout_upsert(
