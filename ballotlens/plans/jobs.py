@@ -21,12 +21,28 @@ from ballotlens.schemas import KEY
 from ballotlens.sources.csv_io import CSV_WRITE_OPTIONS, write_csv
 from ballotlens.sources.listing import discover_elections, election_from_label
 from ballotlens.sources.tables import Tables
-from ballotlens.sources.workspace import new_run_id, read_latest_parquet, run_path, write_parquet_version
+from ballotlens.sources.workspace import latest_run_path, new_run_id, run_path, write_parquet_version
 
 log = logging.getLogger(__name__)
 
 STAGED = ("history", "registry", "stats")
 
+# Staged tables are read back with their schemas: the history's partition
+# column must stay text whatever its labels look like.
+STAGED_SCHEMAS = {
+    "history": "ncid string, county_desc string, election_lbl string",
+    "registry": "ncid string, reg_county_desc string, party_cd string, race_code string, ethnic_code string, "
+    "sex_code string, birth_year string",
+    "stats": "source_file string, county_desc string, election_date_raw string, stats_type string, "
+    "precinct_abbrv string, vtd_abbrv string, party_cd string, race_code string, ethnic_code string, "
+    "sex_code string, age_group string, total_voters long, update_date_raw string",
+}
+
+
+def read_staged_version(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """One staged table as written by :func:`stage_cleaned_inputs`."""
+    return spark.read.schema(STAGED_SCHEMAS[name]).parquet(path)
+
 
 @dataclass
 class Published:
@@ -57,7 +73,7 @@ def stage_cleaned_inputs(tables: Tables, out_dir: str, run_id: str | None = None
 
 def read_staged(spark: SparkSession, staged_dir: str) -> dict[str, DataFrame]:
     """The newest staged version of each cleaned input."""
-    return {name: read_latest_parquet(spark, f"{staged_dir}/{name}") for name in STAGED}
+    return {name: read_staged_version(spark, name, latest_run_path(spark, f"{staged_dir}/{name}")) for name in STAGED}
 
 
 def publish_all_elections(tables: Tables, out_dir: str, run_id: str | None = None) -> Published:
@@ -72,7 +88,7 @@ def publish_all_elections(tables: Tables, out_dir: str, run_id: str | None = Non
     run_id = run_id or new_run_id()
     elections = discover_elections(tables.stats_files)
     staged = stage_cleaned_inputs(tables, f"{out_dir}/staged", run_id)
-    clean = {name: spark.read.parquet(path) for name, path in staged.paths.items()}
+    clean = {name: read_staged_version(spark, name, path) for name, path in staged.paths.items()}
     inputs = CleanInputs(clean["history"], clean["registry"], clean["stats"], elections)
     out = Published(run_id, dict(staged.paths))
     # The voter-registry join feeds both the turnout and the QA summary:

@@ -80,7 +80,8 @@ def stage_cleaned_inputs(spark: SparkSession, folder: str) -> DataFrame:
     history as written."""
     tables = open_tables(spark, folder)
     staged = jobs.stage_cleaned_inputs(tables, work_folder(spark, "staged"))
-    return spark.read.parquet(staged.paths["history"]).select("election_lbl", "ncid", "county_desc")
+    history = jobs.read_staged_version(spark, "history", staged.paths["history"])
+    return history.select("election_lbl", "ncid", "county_desc")
 
 
 def county_features_scan(spark: SparkSession, folder: str) -> DataFrame:
