@@ -127,3 +127,17 @@ def slice_bounds(scaled_counties: DataFrame) -> DataFrame:
         F.coalesce(F.max("hi"), F.lit(1.0)).alias("hi"),
         n.cast("long").alias("n"),
     )
+
+
+def slice_summary(scaled_counties: DataFrame) -> DataFrame:
+    """One row for a single slice annotated by :func:`with_scale`: its bounds
+    ``lo``, ``hi``, ``n`` and its statewide ``registered``, ``voted`` and
+    unclamped ``turnout``.  An empty slice gives ``(0.0, 1.0, 0, 0, 0, NULL)``.
+    """
+    return scaled_counties.agg(
+        F.coalesce(F.max("lo"), F.lit(0.0)).alias("lo"),
+        F.coalesce(F.max("hi"), F.lit(1.0)).alias("hi"),
+        F.coalesce(F.max("n"), _zero()).cast("long").alias("n"),
+        F.coalesce(F.sum("registered"), _zero()).cast("long").alias("registered"),
+        F.coalesce(F.sum("voted"), _zero()).cast("long").alias("voted"),
+    ).withColumn("turnout", ratio(F.col("voted"), F.col("registered")))

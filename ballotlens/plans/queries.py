@@ -356,50 +356,37 @@ def county_map_report(
 ) -> DataFrame:
     """The table behind the county map: every feature with its county's
     figures (NULL when the county has no data), the slice's bounds and its
-    statewide total."""
+    statewide total.
+
+    The bounds and the total are one row for the whole slice.  That row is
+    appended to the feature rows and spread to them with a window over the
+    report, which has one row per map feature; no row is paired with another.
+    """
     tables = open_tables(spark, folder)
     counties = _slice_counties(spark, folder, election_date, filters)
     scaled = slices.with_scale(counties, ("election_date",))
-    bounds = slices.slice_bounds(scaled)
-    total = slices.slice_total(counties)
-    return _map_report(county_features(tables.county_shapes), scaled, bounds, total, election_date)
-
-
-def _map_report(
-    features: DataFrame, scaled: DataFrame, bounds: DataFrame, total: DataFrame, election_date: str
-) -> DataFrame:
-    slice_key = F.lit(election_date).alias("election_date")
-    summary = bounds.select(slice_key, "lo", "hi").join(
-        total.select(
-            slice_key,
-            F.col("registered").alias("total_registered"),
-            F.col("voted").alias("total_voted"),
-            F.col("turnout").alias("total_turnout"),
-        ),
-        "election_date",
+    summary = slices.slice_summary(scaled)
+    features = county_features(tables.county_shapes)
+    figures = scaled.select("county_desc", "registered", "voted", "turnout", "scaled")
+    report = features.join(figures, F.upper(features["county_name"]) == figures["county_desc"], "left")
+    slice_cols = {"lo": "double", "hi": "double", "total_registered": "long", "total_voted": "long",
+                  "total_turnout": "double"}
+    feature_rows = report.select(
+        "feature_id", "county_name", "registered", "voted", "turnout", "scaled",
+        *[F.lit(None).cast(t).alias(c) for c, t in slice_cols.items()],
     )
-    figures = scaled.select(
-        F.col("county_desc"),
-        F.col("registered"),
-        F.col("voted"),
-        F.col("turnout"),
-        F.col("scaled"),
+    summary_row = summary.select(
+        *[F.lit(None).cast(t).alias(c) for c, t in feature_rows.dtypes[:6]],
+        F.col("lo"), F.col("hi"),
+        F.col("registered").alias("total_registered"),
+        F.col("voted").alias("total_voted"),
+        F.col("turnout").alias("total_turnout"),
     )
-    keyed = features.select("feature_id", "county_name", slice_key)
-    with_figures = keyed.join(figures, F.upper(keyed["county_name"]) == figures["county_desc"], "left")
-    return with_figures.join(summary, "election_date", "left").select(
-        "feature_id",
-        "county_name",
-        "registered",
-        "voted",
-        "turnout",
-        "scaled",
-        "lo",
-        "hi",
-        "total_registered",
-        "total_voted",
-        "total_turnout",
+    whole = Window.partitionBy(F.lit(election_date))
+    spread = feature_rows.unionByName(summary_row).select(
+        *feature_rows.columns[:6], *[F.max(c).over(whole).alias(c) for c in slice_cols]
     )
+    return spread.where(F.col("feature_id").isNotNull())
 
 
 def county_turnout_by_election(spark: SparkSession, folder: str) -> DataFrame:
