@@ -78,16 +78,15 @@ def election_from_label(spark: SparkSession, label: str) -> DataFrame:
     """A one-row elections table for a single ``MM/DD/YYYY`` label.
 
     The election's stats rows are those of ``voter_stats_YYYYMMDD.txt`` of the
-    same date.
+    same date.  The row is a small dataset rather than literal columns, so the
+    optimizer keeps the joins on it as broadcast hash joins instead of folding
+    the values into filters and nested-loop joins.
     """
     lbl, iso, year = label_parts(label)
     stamp = iso.replace("-", "")
-    return F.broadcast(spark.range(1)).select(
-        F.lit(f"{STATS_FILE_PREFIX}{stamp}.txt").alias("file_name"),
-        F.lit(lbl).alias("election_lbl"),
-        F.lit(iso).alias("election_date"),
-        F.lit(year).cast("int").alias("election_year"),
-    )
+    row = [(f"{STATS_FILE_PREFIX}{stamp}.txt", lbl, iso, year)]
+    schema = "file_name string, election_lbl string, election_date string, election_year int"
+    return F.broadcast(spark.createDataFrame(row, schema))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
