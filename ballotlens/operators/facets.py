@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotlens.operators.sizing import broadcast_if_small
 from ballotlens.schemas import ALL, DIMS, LABEL_COLUMN, LABEL_DIMENSION
 
 
@@ -41,8 +42,9 @@ def facet_values(turnout: DataFrame) -> DataFrame:
 
 
 def unique_labels(code_labels: DataFrame) -> DataFrame:
-    """The label dictionary with one label per (dimension, code)."""
-    return code_labels.groupBy("dimension", "code").agg(F.min("label").alias("label"))
+    """The label dictionary with one label per (dimension, code), broadcast
+    when its size allows (see :func:`broadcast_if_small`)."""
+    return broadcast_if_small(code_labels.groupBy("dimension", "code").agg(F.min("label").alias("label")))
 
 
 def facet_choices(facets: DataFrame, code_labels: DataFrame) -> DataFrame:
@@ -91,8 +93,8 @@ def decode(code: Column, label: Column) -> Column:
 def with_labels(turnout: DataFrame, code_labels: DataFrame) -> DataFrame:
     """Turnout rows with a display-name column for each dimension.
 
-    The dictionary is tiny and fixed, so each lookup is a join Spark
-    broadcasts by size.
+    The dictionary is small and measured before use, so each of the five
+    lookups is a broadcast join and the turnout rows are not shuffled.
     """
     labels = unique_labels(code_labels)
     out = turnout
