@@ -1,5 +1,7 @@
 """The whole build on a hand-sized input whose results were derived by hand.
 
+The voters, ids and counts are made up for the test.
+
 Elections 2022-11-08 and 2024-11-05.  The rows exercise each rule of the
 build: a voter seen in two counties, a NULL county, a voter missing from the
 registry, an unpadded label, an election without a stats file, a bucket

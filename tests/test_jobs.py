@@ -1,4 +1,7 @@
-"""Jobs that write: versions, reruns, stopped runs and the one-election outputs."""
+"""Jobs that write: versions, reruns, stopped runs and the one-election outputs.
+
+The voters and counts are made up for the test.
+"""
 
 import os
 import tempfile

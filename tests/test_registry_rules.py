@@ -1,4 +1,7 @@
-"""Registry fan-out, missing counties and elections without data."""
+"""Registry fan-out, missing counties and elections without data.
+
+The voters and counts are made up for the test.
+"""
 
 import pytest
 

@@ -1,4 +1,8 @@
-"""Raw text lines: strict stats reads, lenient history and registry reads."""
+"""Raw text lines: strict stats reads, lenient history and registry reads.
+
+The lines are made up for the test; some are deliberately malformed or hold
+invalid UTF-8 bytes.
+"""
 
 import pytest
 

@@ -3,6 +3,8 @@
 Extract files land in a folder in several steps; the stream is stopped and
 restarted with the same checkpoint between steps.  The maintained tables
 must equal the batch build over all rows.
+
+The voters and counts are made up for the test.
 """
 
 import tempfile

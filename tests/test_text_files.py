@@ -1,4 +1,7 @@
-"""Raw extract files on disk: line reading and the stats folder listing."""
+"""Raw extract files on disk: line reading and the stats folder listing.
+
+The files are made up for the test, one with a deliberately undecodable line.
+"""
 
 import os
 import tempfile
