@@ -5,6 +5,7 @@ from ballotlens.streaming.history_stream import (
     read_dedupe_table,
     read_history_stream,
     read_upsert_table,
+    read_upsert_turnout,
     run_dedupe_stream,
     run_turnout_upsert,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "read_dedupe_table",
     "read_history_stream",
     "read_upsert_table",
+    "read_upsert_turnout",
     "run_dedupe_stream",
     "run_turnout_upsert",
 ]

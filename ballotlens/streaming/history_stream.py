@@ -17,12 +17,15 @@ rows again without changing the table, which is the minimum over the log.
 ``run_turnout_upsert`` keeps the published turnout and QA tables current.
 Each micro-batch finds the voters it brings that were not seen before (and
 the seen voters whose county got smaller), turns them into per-bucket vote
-increments, and merges those into the previous version of the turnout table
-on the seven key columns: buckets are updated, never added or removed, since
-the denominator decides the rows.  Every output of batch ``b`` is computed
-only from committed outputs of earlier batches and is written as a new
-version ``batch=b/attempt=<id>``; a replayed batch therefore recomputes the
-same content, and readers take one attempt of the newest batch.
+increments, and merges those into the newest version of each election's
+turnout rows on the seven key columns: buckets are updated, never added or
+removed, since the denominator decides the rows.  Only elections that gain
+voters are rewritten, so a batch of late votes for one election does not
+rewrite the others.  Every output of batch ``b`` is computed only from
+committed outputs of earlier batches and is written as a new version
+``batch=b/attempt=<id>``; a replayed batch therefore recomputes the same
+content, and readers take one attempt of the newest batch (per election for
+the turnout table).
 """
 
 from __future__ import annotations
@@ -30,8 +33,9 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -170,6 +174,57 @@ def read_upsert_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(_version_path(table_dir, version))
 
 
+TURNOUT_VERSION_SCHEMA = (
+    "county_desc string, party_cd string, race_code string, ethnic_code string, sex_code string, "
+    f"age_group string, registered_count long, voted_count long, turnout_rate double, {BATCH} long, "
+    f"{ATTEMPT} string, election_date string"
+)
+
+
+def _election_versions(spark: SparkSession, table_dir: str, batch_id: int | None = None,
+                       elections: list[str] | None = None) -> list[tuple[str, int, str]]:
+    """Per election, the newest committed version before ``batch_id``.
+
+    The turnout table is versioned per election, one folder
+    ``batch=b/attempt=a/election_date=d`` per rewrite; of several attempts of
+    one batch the smallest id is taken.  The result has one entry per
+    election, so it is bounded by the elections listing.
+    """
+    try:
+        files = spark.read.format("binaryFile").load(table_dir)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+    versions = files.select(
+        F.col("election_date").cast("string").alias("election_date"),
+        F.col(BATCH).cast("long").alias(BATCH),
+        F.col(ATTEMPT).cast("string").alias(ATTEMPT),
+    )
+    if batch_id is not None:
+        versions = versions.where(F.col(BATCH) < batch_id)
+    if elections is not None:
+        versions = versions.where(F.col("election_date").isin(elections))
+    per_batch = versions.groupBy("election_date", BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    newest_first = Window.partitionBy("election_date").orderBy(F.col(BATCH).desc())
+    newest = per_batch.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1)
+    return sorted((r["election_date"], r[BATCH], r[ATTEMPT]) for r in newest.collect())
+
+
+def _read_election_versions(spark: SparkSession, table_dir: str, versions: list[tuple[str, int, str]]) -> DataFrame:
+    paths = [f"{table_dir}/{BATCH}={b}/{ATTEMPT}={a}/election_date={e}" for e, b, a in versions]
+    rows = spark.read.option("basePath", table_dir).schema(TURNOUT_VERSION_SCHEMA).parquet(*paths)
+    return rows.select(*TURNOUT_COLUMNS)
+
+
+def read_upsert_turnout(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The maintained turnout table: each election's newest committed rows."""
+    versions = _election_versions(spark, table_dir)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {table_dir}")
+    return _read_election_versions(spark, table_dir, versions)
+
+
 def _initial_turnout(registered: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     return registered.select(
@@ -252,18 +307,34 @@ class TurnoutUpsert:
         new_rows = enriched.where(~F.col("seen"))
 
         # Turnout: new voters add one vote per registry row to their bucket.
+        # The first batch writes every election; later batches rewrite only
+        # the elections that gain voters, each from its newest version.
         delta = buckets.voted_buckets(matched_voters(new_rows)).withColumnRenamed("voted_count", "delta")
-        prev_t = _version_before(spark, self.tables.turnout, batch_id)
-        base = _initial_turnout(self.registered) if prev_t is None else spark.read.parquet(
-            _version_path(self.tables.turnout, prev_t)
-        )
-        voted = F.col("voted_count") + F.coalesce(F.col("delta"), F.lit(0).cast("long"))
-        turnout = base.join(delta, list(KEY), "left").select(
-            *KEY, "registered_count", voted.alias("voted_count"), ratio(voted, F.col("registered_count")).alias("turnout_rate")
-        )
-        turnout.select(*TURNOUT_COLUMNS).write.mode("errorifexists").parquet(
-            _version_path(self.tables.turnout, (batch_id, attempt))
-        )
+        existing = _election_versions(spark, self.tables.turnout, batch_id)
+        if not existing:
+            base = _initial_turnout(self.registered)
+        else:
+            touched = sorted(r[0] for r in changes.where(~F.col("seen")).select("election_date").distinct().collect())
+            if not touched:
+                base = None
+            else:
+                prev = [v for v in existing if v[0] in touched]
+                fresh = [e for e in touched if e not in {v[0] for v in prev}]
+                parts = []
+                if prev:
+                    parts.append(_read_election_versions(spark, self.tables.turnout, prev))
+                if fresh:
+                    parts.append(_initial_turnout(self.registered).where(F.col("election_date").isin(fresh)))
+                base = reduce(DataFrame.unionByName, parts)
+        if base is not None:
+            voted = F.col("voted_count") + F.coalesce(F.col("delta"), F.lit(0).cast("long"))
+            turnout = base.join(delta, list(KEY), "left").select(
+                *KEY, "registered_count", voted.alias("voted_count"),
+                ratio(voted, F.col("registered_count")).alias("turnout_rate"),
+            )
+            turnout.select(*TURNOUT_COLUMNS).write.mode("errorifexists").partitionBy("election_date").parquet(
+                _version_path(self.tables.turnout, (batch_id, attempt))
+            )
 
         # QA: new voters add their rows; a smaller county can change a mismatch.
         counts = enriched.groupBy("election_date").agg(
@@ -311,8 +382,10 @@ def run_turnout_upsert(
 
     ``registered`` is the denominator table (``KEY`` + ``registered_count``),
     ``registry`` the cleaned registry, ``elections`` the listed elections;
-    all three are read whole.  After each micro-batch the turnout and QA
-    tables under ``tables`` hold a new version.
+    all three are read whole, and denominators are fixed by the first batch.
+    After each micro-batch the QA table holds a new version and every
+    election that gained voters has new turnout rows; read them with
+    :func:`read_upsert_turnout` and :func:`read_upsert_table`.
     """
     spark = history_stream.sparkSession
     upsert = TurnoutUpsert(spark, tables, registered, registry, elections)

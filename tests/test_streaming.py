@@ -23,6 +23,7 @@ from ballotlens.streaming import (
     read_dedupe_table,
     read_history_stream,
     read_upsert_table,
+    read_upsert_turnout,
     run_dedupe_stream,
     run_turnout_upsert,
 )
@@ -98,8 +99,8 @@ def test_turnout_upsert_equals_batch_build(spark, folder):
         run_turnout_upsert(stream, registered, clean_registry(tables.voter_registry), elections, upsert,
                            f"{root}/checkpoint").awaitTermination()
         # Buckets are updated, never added or removed.
-        assert read_upsert_table(spark, upsert.turnout).count() == registered.count()
-    turnout = {tuple(r) for r in read_upsert_table(spark, upsert.turnout).collect()}
+        assert read_upsert_turnout(spark, upsert.turnout).count() == registered.count()
+    turnout = {tuple(r) for r in read_upsert_turnout(spark, upsert.turnout).collect()}
     assert turnout == {tuple(r) for r in q.turnout_all_elections(spark, folder).collect()}
     qa = {tuple(r) for r in read_upsert_table(spark, upsert.qa).collect()}
     assert qa == {tuple(r) for r in q.qa_summary_all_elections(spark, folder).collect()}
@@ -117,6 +118,6 @@ def test_replayed_batch_is_not_counted_twice(spark, folder):
     batch = tables.vote_history
     upsert(batch, 0)
     upsert(batch, 0)
-    got = read_upsert_table(spark, f"{root}/turnout").agg(F.sum("voted_count")).first()[0]
+    got = read_upsert_turnout(spark, f"{root}/turnout").agg(F.sum("voted_count")).first()[0]
     want = q.turnout_all_elections(spark, folder).agg(F.sum("voted_count")).first()[0]
     assert got == want
