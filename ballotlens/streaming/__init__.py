@@ -2,6 +2,7 @@
 
 from ballotlens.streaming.history_stream import (
     UpsertTables,
+    compact_dedupe_table,
     read_dedupe_table,
     read_history_stream,
     read_upsert_table,
@@ -12,6 +13,7 @@ from ballotlens.streaming.history_stream import (
 
 __all__ = [
     "UpsertTables",
+    "compact_dedupe_table",
     "read_dedupe_table",
     "read_history_stream",
     "read_upsert_table",

@@ -113,10 +113,64 @@ def run_dedupe_stream(
     return writer.start()
 
 
-def read_dedupe_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current per-voter table: the smallest county logged for each voter."""
+UPTO = "upto"
+
+
+def _max_partition_value(spark: SparkSession, folder: str, column: str) -> int | None:
+    """Largest value of a numeric partition column among committed files."""
+    try:
+        files = spark.read.format("binaryFile").load(folder)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return files.agg(F.max(F.col(column).cast("long")).alias("m")).first()["m"]
+
+
+def _dedupe_rows(spark: SparkSession, table_dir: str, snapshot_dir: str | None, upto: int | None = None) -> DataFrame:
+    """Logged rows after the newest snapshot (through batch ``upto``), plus
+    that snapshot's rows."""
+    cols = ("election_date", "ncid", "voted_county_desc")
     log = spark.read.schema(VOTER_LOG_SCHEMA).parquet(table_dir)
-    return log.groupBy("election_date", "ncid").agg(F.min("voted_county_desc").alias("voted_county_desc"))
+    if upto is not None:
+        log = log.where(F.col(BATCH) <= upto)
+    snapshot = _max_partition_value(spark, snapshot_dir, UPTO) if snapshot_dir else None
+    if snapshot is None:
+        return log.select(*cols)
+    base = spark.read.schema("ncid string, voted_county_desc string, election_date string").parquet(
+        f"{snapshot_dir}/{UPTO}={snapshot}"
+    )
+    return log.where(F.col(BATCH) > snapshot).select(*cols).unionByName(base.select(*cols))
+
+
+def read_dedupe_table(spark: SparkSession, table_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Current per-voter table: the smallest county logged for each voter.
+
+    With ``snapshot_dir``, the newest snapshot written by
+    :func:`compact_dedupe_table` replaces the log batches it covers.
+    """
+    rows = _dedupe_rows(spark, table_dir, snapshot_dir)
+    return rows.groupBy("election_date", "ncid").agg(F.min("voted_county_desc").alias("voted_county_desc"))
+
+
+def compact_dedupe_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> str | None:
+    """Fold the log into a snapshot so reads stop growing with the batches.
+
+    The snapshot ``upto=<b>`` holds the current table through batch ``b``,
+    the newest batch logged when compaction starts; later batches keep
+    coming from the log.  Nothing is deleted: old log batches and snapshots
+    stay until an operator's retention removes them.  Returns the snapshot
+    path, or None when there is nothing new to fold.
+    """
+    latest = _max_partition_value(spark, table_dir, BATCH)
+    previous = _max_partition_value(spark, snapshot_dir, UPTO)
+    if latest is None or (previous is not None and previous >= latest):
+        return None
+    rows = _dedupe_rows(spark, table_dir, snapshot_dir, upto=latest)
+    current = rows.groupBy("election_date", "ncid").agg(F.min("voted_county_desc").alias("voted_county_desc"))
+    path = f"{snapshot_dir}/{UPTO}={latest}"
+    current.write.mode("errorifexists").partitionBy("election_date").parquet(path)
+    return path
 
 
 # -- incremental turnout upsert ------------------------------------------------

@@ -20,6 +20,7 @@ from ballotlens.sources.listing import discover_elections
 from ballotlens.sources.tables import open_tables
 from ballotlens.streaming import (
     UpsertTables,
+    compact_dedupe_table,
     read_dedupe_table,
     read_history_stream,
     read_upsert_table,
@@ -81,9 +82,15 @@ def test_dedupe_stream_survives_restarts(spark, folder):
         land(spark, landing, step, rows)
         stream = read_history_stream(spark, landing, schema, max_files_per_trigger=1)
         run_dedupe_stream(stream, elections, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+        if step == 1:
+            # Fold the first two steps into a snapshot; the last step stays in the log.
+            assert compact_dedupe_table(spark, f"{root}/table", f"{root}/snapshots") is not None
+            assert compact_dedupe_table(spark, f"{root}/table", f"{root}/snapshots") is None
     got = {tuple(r) for r in read_dedupe_table(spark, f"{root}/table").collect()}
     want = {tuple(r) for r in q.voter_election_dedup(spark, folder).collect()}
     assert got == want
+    compacted = {tuple(r) for r in read_dedupe_table(spark, f"{root}/table", f"{root}/snapshots").collect()}
+    assert compacted == want
     assert ("2024-11-05", "B1", "ASH") in got and ("2024-11-05", "B2", "ASH") in got
 
 
