@@ -174,7 +174,9 @@ def build_one_election(
         top, run_path(f"{out_dir}/top_labels_csv", run_id), single_file=True
     )
     out.paths["label_match_csv"] = write_csv(
-        quality.label_contains_count(history, match_text), run_path(f"{out_dir}/label_match_csv", run_id), single_file=True
+        quality.label_contains_count(history, match_text),
+        run_path(f"{out_dir}/label_match_csv", run_id),
+        single_file=True,
     )
     out.paths["reconciliation_csv"] = write_csv(
         build.reconciliation, run_path(f"{out_dir}/reconciliation_csv", run_id), single_file=True

@@ -127,22 +127,27 @@ def turnout_from_delta_lines(spark: SparkSession, folder: str, label: str = DELT
 
 
 def registered_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered people per election and bucket, summed from the election's own stats rows."""
     return _build(spark, folder).registered
 
 
 def voter_election_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per voter and election with the alphabetically first county voted in."""
     return deduped_output(_build(spark, folder))
 
 
 def enriched_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Voter-election rows joined to every registry row of the voter (NULLs when missing)."""
     return enriched_output(_build(spark, folder))
 
 
 def matched_voters_with_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Voters with a registry county, placed in it with the election year's age band."""
     return _build(spark, folder).voters
 
 
 def voted_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched voters counted per election and bucket."""
     return _build(spark, folder).voted
 
 
@@ -161,22 +166,27 @@ def turnout_one_election(spark: SparkSession, folder: str, label: str = DEFAULT_
 
 
 def orphan_vote_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Voted buckets with no equal denominator bucket; their votes are left out of turnout."""
     return _build(spark, folder).orphans
 
 
 def zero_denominator_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnout buckets with nobody registered, where the rate is undefined."""
     return _turnout(spark, folder).where(F.col("registered_count") == 0).select(*KEY, "voted_count")
 
 
 def rate_above_one_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnout buckets with more voters than registrants (attributes come from a later snapshot)."""
     return _turnout(spark, folder).where(F.col("turnout_rate") > 1.0)
 
 
 def statewide_turnout_by_election(spark: SparkSession, folder: str) -> DataFrame:
+    """Per election, summed votes over summed registrations, unclamped."""
     return statewide_turnout(_turnout(spark, folder))
 
 
 def turnout_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Per election, dimension and value, summed counts and their unclamped ratio."""
     return by_dimension(_turnout(spark, folder))
 
 
@@ -217,10 +227,12 @@ def qa_summary_all_elections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-election cross-checks: totals, bucket overlap, zero denominators and orphan votes."""
     return _build(spark, folder).reconciliation
 
 
 def vote_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per election, whether every counted voter row is dropped, counted or an orphan vote."""
     return _build(spark, folder).conservation
 
 
@@ -241,14 +253,17 @@ def county_mismatch_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_vote_records(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows per election that repeat a voter, and voters seen in several counties."""
     return _build(spark, folder).repeats
 
 
 def registry_repeated_ncids(spark: SparkSession, folder: str) -> DataFrame:
+    """Voter ids listed more than once in the registry, with their number of counties."""
     return quality.registry_repeats(clean_registry(open_tables(spark, folder).voter_registry))
 
 
 def history_label_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per exact election label of the cleaned history, all elections."""
     return quality.label_profile(clean_history(open_tables(spark, folder).vote_history))
 
 
@@ -261,15 +276,18 @@ def top_history_labels(spark: SparkSession, folder: str, k: int = TOP_LABELS) ->
 
 
 def label_contains_count(spark: SparkSession, folder: str, match_text: str = DEFAULT_MATCH_TEXT) -> DataFrame:
+    """Cleaned history rows whose label contains ``match_text``, all elections."""
     return quality.label_contains_count(clean_history(open_tables(spark, folder).vote_history), match_text)
 
 
 def history_rows_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row report: history rows dropped by cleaning, unmatched to an election, and used."""
     tables = open_tables(spark, folder)
     return quality.history_rejects(tables.vote_history, discover_elections(tables.stats_files))
 
 
 def stats_rows_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stats file: rows used and why the others were not."""
     tables = open_tables(spark, folder)
     return quality.stats_rejects(tables.voter_stats, discover_elections(tables.stats_files))
 
@@ -303,19 +321,23 @@ def approx_distinct_voters_by_county(spark: SparkSession, folder: str) -> DataFr
 
 
 def election_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Elections offered for selection, newest first; the newest is the default."""
     return facets.election_list(_turnout(spark, folder))
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per election and dimension, the selectable trimmed codes in ascending order."""
     return facets.facet_values(_turnout(spark, folder))
 
 
 def facet_choices_with_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Filter menus per election: ``All`` first, then each code with its display name."""
     tables = open_tables(spark, folder)
     return facets.facet_choices(facets.facet_values(_turnout(spark, folder)), tables.code_labels)
 
 
 def turnout_with_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnout rows with a display-name column for each dimension."""
     tables = open_tables(spark, folder)
     return facets.with_labels(_turnout(spark, folder), tables.code_labels)
 
@@ -334,18 +356,21 @@ def county_turnout_slice(
     """County rollup of one slice: ``filters`` map dimension columns
     (``party_cd``, ``race_code``, ``ethnic_code``, ``sex_code``,
     ``age_group``) to a code or ``All``."""
-    return _slice_counties(spark, folder, election_date, filters).select("county_desc", "registered", "voted", "turnout")
+    counties = _slice_counties(spark, folder, election_date, filters)
+    return counties.select("county_desc", "registered", "voted", "turnout")
 
 
 def slice_statewide_total(
     spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE, **filters: str
 ) -> DataFrame:
+    """Statewide total of one slice: summed votes and registrations, rate unclamped."""
     return slices.slice_total(_slice_counties(spark, folder, election_date, filters))
 
 
 def county_percentile_bounds(
     spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE, **filters: str
 ) -> DataFrame:
+    """The slice's colour-scale bounds: 5th and 95th percentile of its county rates."""
     scaled = slices.with_scale(_slice_counties(spark, folder, election_date, filters), ("election_date",))
     return slices.slice_bounds(scaled)
 
@@ -353,6 +378,7 @@ def county_percentile_bounds(
 def county_scaled_turnout(
     spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE, **filters: str
 ) -> DataFrame:
+    """County rates of one slice rescaled between the slice's percentile bounds."""
     scaled = slices.with_scale(_slice_counties(spark, folder, election_date, filters), ("election_date",))
     return scaled.select("county_desc", "registered", "voted", "turnout", "lo", "hi", "scaled")
 
@@ -403,13 +429,16 @@ def county_turnout_by_election(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def turnout_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """County rollups for every election and every combination of the five filters."""
     return cube_ops.turnout_cube(_turnout(spark, folder))
 
 
 def slice_totals_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Statewide total of every slice of every election."""
     return cube_ops.slice_totals(cube_ops.turnout_cube(_turnout(spark, folder)))
 
 
 def scaled_county_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cube row with its slice's percentile bounds and scaled rate."""
     return cube_ops.scaled_cube(cube_ops.turnout_cube(_turnout(spark, folder)))
 

@@ -28,7 +28,8 @@ RUN_COLUMN = "run"
 
 def new_run_id() -> str:
     """A run id that sorts by start time and is unique across drivers."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{stamp}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -282,7 +282,10 @@ def read_upsert_turnout(spark: SparkSession, table_dir: str) -> DataFrame:
 def _initial_turnout(registered: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     return registered.select(
-        *KEY, "registered_count", zero.alias("voted_count"), ratio(zero, F.col("registered_count")).alias("turnout_rate")
+        *KEY,
+        "registered_count",
+        zero.alias("voted_count"),
+        ratio(zero, F.col("registered_count")).alias("turnout_rate"),
     )
 
 
@@ -393,7 +396,9 @@ class TurnoutUpsert:
         # QA: new voters add their rows; a smaller county can change a mismatch.
         counts = enriched.groupBy("election_date").agg(
             F.sum(F.when(~F.col("seen"), 1).otherwise(0)).cast("long").alias("d_total"),
-            F.sum(F.when(~F.col("seen") & F.col("reg_county_desc").isNull(), 1).otherwise(0)).cast("long").alias("d_dropped"),
+            F.sum(F.when(~F.col("seen") & F.col("reg_county_desc").isNull(), 1).otherwise(0))
+            .cast("long")
+            .alias("d_dropped"),
             F.sum(_mismatch("voted_county_desc") - F.when(F.col("seen"), _mismatch("prior_county")).otherwise(0))
             .cast("long")
             .alias("d_kept"),
