@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A loose label: one or two digits, one or two digits, four digits.
-LOOSE_LABEL = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+LOOSE_LABEL = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def stamp_to_label(stamp: Column) -> Column:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole number: optional sign, then ASCII digits only.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# A whole number: optional sign, then ASCII digits only.  Patterns end in
+# \z, not $, which in Java also matches before a trailing line end.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # The leading integer of a cell, as a browser's parseInt reads it.
 LEADING_INTEGER = r"^\s*([+-]?[0-9]+)"
 

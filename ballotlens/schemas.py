@@ -86,7 +86,7 @@ REGISTRY_POSITIONS = {
 }
 
 # File name patterns of the raw extracts.
-STATS_FILE_PATTERN = r"^voter_stats_([0-9]{8})\.txt$"
+STATS_FILE_PATTERN = r"^voter_stats_([0-9]{8})\.txt\z"
 STATS_FILE_PREFIX = "voter_stats_"
-HISTORY_FILE_PATTERN = r"^ncvhis_.*\.txt$"
-REGISTRY_FILE_PATTERN = r"^ncvoter_.*\.txt$"
+HISTORY_FILE_PATTERN = r"^ncvhis_.*\.txt\z"
+REGISTRY_FILE_PATTERN = r"^ncvoter_.*\.txt\z"

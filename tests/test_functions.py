@@ -77,3 +77,8 @@ def test_label_parameters():
     assert date_to_label("2024-11-05") == "11/05/2024"
     with pytest.raises(ValueError):
         label_parts("11/5/2024")
+
+
+def test_trailing_line_end_is_not_a_number(spark):
+    assert values(spark, whole_number, ["12\n", "12"]) == [None, 12]
+    assert values(spark, loose_label_to_date, ["11/5/2024\n"]) == [None]
