@@ -141,3 +141,23 @@ def slice_summary(scaled_counties: DataFrame) -> DataFrame:
         F.coalesce(F.sum("registered"), _zero()).cast("long").alias("registered"),
         F.coalesce(F.sum("voted"), _zero()).cast("long").alias("voted"),
     ).withColumn("turnout", ratio(F.col("voted"), F.col("registered")))
+
+
+def turnout_change(counties: DataFrame) -> DataFrame:
+    """Each county's rate next to its rate in the previous election.
+
+    ``counties`` is the unfiltered county rollup of every election
+    (``election_date``, ``county_desc``, ``registered``, ``voted``,
+    ``turnout``).  The previous election is the latest earlier one in which
+    the county has a row; ``change`` is the difference of the two clamped
+    rates, NULL when either is NULL or there is no earlier election.  The
+    window is partitioned by county and holds one row per election.
+    """
+    by_county = Window.partitionBy("county_desc").orderBy("election_date")
+    return counties.select(
+        "election_date",
+        "county_desc",
+        "turnout",
+        F.lag("election_date").over(by_county).alias("previous_election_date"),
+        F.lag("turnout").over(by_county).alias("previous_turnout"),
+    ).withColumn("change", F.col("turnout") - F.col("previous_turnout"))

@@ -428,6 +428,13 @@ def county_turnout_by_election(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def county_turnout_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per election and county, the clamped rate, the previous election's
+    rate for the county and the change between them."""
+    counties = slices.county_rollup(_turnout(spark, folder))
+    return slices.turnout_change(counties)
+
+
 def turnout_cube(spark: SparkSession, folder: str) -> DataFrame:
     """County rollups for every election and every combination of the five filters."""
     return cube_ops.turnout_cube(_turnout(spark, folder))

@@ -151,3 +151,12 @@ def test_cube_cell_equals_direct_slice(spark, folder):
     everything = cube.where("election_date = '2024-11-05' AND grouping_id = 31").collect()
     assert {r.county_desc: (r.registered, r.voted) for r in everything} == {
         "WAKE": (11, 3), "DURHAM": (5, 3), "ORANGE": (10, 0)}
+
+
+def test_county_turnout_change(spark, folder):
+    rows = {(r.election_date, r.county_desc): r for r in q.county_turnout_change(spark, folder).collect()}
+    durham = rows[("2024-11-05", "DURHAM")]
+    assert (durham.previous_election_date, durham.previous_turnout) == ("2022-11-08", 0.5)
+    assert durham.change == pytest.approx(0.1)
+    wake = rows[("2024-11-05", "WAKE")]
+    assert (wake.previous_election_date, wake.previous_turnout, wake.change) == (None, None, None)
