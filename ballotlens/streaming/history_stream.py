@@ -113,17 +113,26 @@ def run_dedupe_stream(
     return writer.start()
 
 
-UPTO = "upto"
-
-
-def _max_partition_value(spark: SparkSession, folder: str, column: str) -> int | None:
-    """Largest value of a numeric partition column among committed files."""
+def _committed_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Listing of the committed data files under ``folder`` with their
+    partition columns, or None while nothing has been written there.  Only
+    file names are read, never contents."""
     try:
-        files = spark.read.format("binaryFile").load(folder)
+        return spark.read.format("binaryFile").load(folder).drop("content")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
+
+
+UPTO = "upto"
+
+
+def _max_partition_value(spark: SparkSession, folder: str, column: str) -> int | None:
+    """Largest value of a numeric partition column among committed files."""
+    files = _committed_files(spark, folder)
+    if files is None:
+        return None
     return files.agg(F.max(F.col(column).cast("long")).alias("m")).first()["m"]
 
 
@@ -197,13 +206,10 @@ class UpsertTables:
 
 def _committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     """(batch, attempt) of every committed version of a versioned table."""
-    try:
-        files = spark.read.format("binaryFile").load(table_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], f"{BATCH} long, {ATTEMPT} string")
-        raise
-    return files.select(F.col(BATCH).cast("long").alias(BATCH), F.col(ATTEMPT).cast("string").alias(ATTEMPT)).distinct()
+    files = _committed_files(spark, table_dir)
+    if files is None:
+        return spark.createDataFrame([], f"{BATCH} long, {ATTEMPT} string")
+    return files.select(F.col(BATCH).cast("long").alias(BATCH), F.col(ATTEMPT).cast("string").alias(ATTEMPT))
 
 
 def _version_before(spark: SparkSession, table_dir: str, batch_id: int | None) -> tuple[int, str] | None:
@@ -244,12 +250,9 @@ def _election_versions(spark: SparkSession, table_dir: str, batch_id: int | None
     one batch the smallest id is taken.  The result has one entry per
     election, so it is bounded by the elections listing.
     """
-    try:
-        files = spark.read.format("binaryFile").load(table_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
+    files = _committed_files(spark, table_dir)
+    if files is None:
+        return []
     versions = files.select(
         F.col("election_date").cast("string").alias("election_date"),
         F.col(BATCH).cast("long").alias(BATCH),
