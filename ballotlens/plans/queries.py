@@ -192,10 +192,14 @@ def turnout_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_turnout(spark: SparkSession, folder: str) -> DataFrame:
     """Turnout in published order with an explicit position; also written as
-    one CSV in that order."""
+    a CSV in that order.
+
+    The positioned rows are already range-partitioned and sorted, partition
+    by partition, so writing them as they are gives part files in position
+    order without sorting again.
+    """
     positioned = with_position(_turnout(spark, folder), KEY).select("position", *TURNOUT_COLUMNS)
-    path = run_path(work_folder(spark, "ordered_turnout"), new_run_id())
-    write_csv(positioned, path, order_by=("position",))
+    write_csv(positioned, run_path(work_folder(spark, "ordered_turnout"), new_run_id()))
     return positioned
 
 

@@ -22,3 +22,21 @@ def test_positions_match_row_number(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string")
     assert with_position(df, ["k"]).count() == 0
+
+
+def test_positioned_rows_write_in_order(spark):
+    import os
+    import tempfile
+
+    from ballotlens.sources.csv_io import write_csv
+    from ballotlens.sources.workspace import local_path
+
+    rng = random.Random(3)
+    df = spark.createDataFrame([(rng.choice(["a", "b", "c", None]), i) for i in range(300)], "k string, v long")
+    path = os.path.join(tempfile.mkdtemp(prefix="ordered-"), "out")
+    write_csv(with_position(df.repartition(5), ["k", "v"]), path)
+    positions = []
+    for name in sorted(n for n in os.listdir(local_path(path)) if n.endswith(".csv")):
+        lines = open(os.path.join(path, name)).read().splitlines()[1:]
+        positions += [int(line.split(",")[0]) for line in lines]
+    assert positions == list(range(1, 301))
