@@ -26,6 +26,15 @@ def election_list(turnout: DataFrame) -> DataFrame:
     )
 
 
+def choose_election(elections: DataFrame, selection: str | None) -> DataFrame:
+    """One row with the election to show for a selection: the selection when
+    it is listed, else the default (newest) election.  ``elections`` is the
+    output of :func:`election_list`; an empty list gives NULL."""
+    picked = F.max(F.when(F.col("election_date") == F.lit(selection), F.col("election_date")))
+    default = F.max(F.when(F.col("is_default"), F.col("election_date")))
+    return elections.agg(F.coalesce(picked, default).alias("election_date"))
+
+
 def facet_values(turnout: DataFrame) -> DataFrame:
     """Per election and dimension, the distinct trimmed non-blank codes,
     numbered in ascending binary order."""

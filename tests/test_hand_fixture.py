@@ -160,3 +160,14 @@ def test_county_turnout_change(spark, folder):
     assert durham.change == pytest.approx(0.1)
     wake = rows[("2024-11-05", "WAKE")]
     assert (wake.previous_election_date, wake.previous_turnout, wake.change) == (None, None, None)
+
+
+def test_unknown_selection_falls_back_to_newest(spark, folder):
+    from ballotlens.operators.facets import choose_election
+
+    elections = q.election_list(spark, folder)
+    assert [(r.election_date, r.position, r.is_default) for r in elections.orderBy("position").collect()] == [
+        ("2024-11-05", 1, True), ("2022-11-08", 2, False)]
+    assert choose_election(elections, "2022-11-08").first().election_date == "2022-11-08"
+    assert choose_election(elections, "1999-01-01").first().election_date == "2024-11-05"
+    assert choose_election(elections, None).first().election_date == "2024-11-05"
