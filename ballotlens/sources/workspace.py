@@ -15,7 +15,6 @@ a local-mode session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -98,8 +97,3 @@ def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for Python-side file access in local tests."""
     return path[len("file:") :] if path.startswith("file:") else path
 
-
-def list_files(path: str, suffix: str) -> list[str]:
-    """Data files with a suffix under a local output folder (for local checks)."""
-    base = local_path(path)
-    return sorted(os.path.join(base, n) for n in os.listdir(base) if n.endswith(suffix))
