@@ -17,7 +17,7 @@ from ballotlens.operators import quality
 from ballotlens.operators.catalogue import election_catalogue
 from ballotlens.operators.cleaning import clean_history, clean_registry, clean_stats
 from ballotlens.plans.build import CleanInputs, TurnoutBuild
-from ballotlens.schemas import KEY
+from ballotlens.schemas import KEY, TURNOUT_COLUMNS
 from ballotlens.sources.csv_io import CSV_WRITE_OPTIONS, write_csv
 from ballotlens.sources.listing import discover_elections, election_from_label
 from ballotlens.sources.tables import Tables
@@ -39,6 +39,25 @@ STAGED_SCHEMAS = {
 }
 
 
+# The published turnout table, partitioned by election: readers that select
+# one election (every dashboard slice does) read only its folder.
+TURNOUT_SCHEMA = (
+    "county_desc string, party_cd string, race_code string, ethnic_code string, sex_code string, "
+    "age_group string, registered_count long, voted_count long, turnout_rate double, election_date string"
+)
+
+
+def write_turnout(turnout: DataFrame, out_dir: str, run_id: str) -> str:
+    """Write this run's turnout table partitioned by election date."""
+    balanced = turnout.hint("rebalance", "election_date")
+    return write_parquet_version(balanced, f"{out_dir}/turnout", run_id, ("election_date",))
+
+
+def read_turnout(spark: SparkSession, path: str) -> DataFrame:
+    """A turnout table written by :func:`write_turnout`, columns in order."""
+    return spark.read.schema(TURNOUT_SCHEMA).parquet(path).select(*TURNOUT_COLUMNS)
+
+
 def read_staged_version(spark: SparkSession, name: str, path: str) -> DataFrame:
     """One staged table as written by :func:`stage_cleaned_inputs`."""
     return spark.read.schema(STAGED_SCHEMAS[name]).parquet(path)
@@ -95,8 +114,8 @@ def publish_all_elections(tables: Tables, out_dir: str, run_id: str | None = Non
     # write it once so neither recomputes the dedupe and the join.
     out.paths["enriched"] = write_parquet_version(TurnoutBuild(inputs).enriched, f"{out_dir}/enriched", run_id)
     build = TurnoutBuild(inputs, enriched=spark.read.parquet(out.paths["enriched"]))
-    out.paths["turnout"] = write_parquet_version(build.turnout, f"{out_dir}/turnout", run_id)
-    turnout = spark.read.parquet(out.paths["turnout"])
+    out.paths["turnout"] = write_turnout(build.turnout, out_dir, run_id)
+    turnout = read_turnout(spark, out.paths["turnout"])
     out.paths["turnout_csv"] = write_csv(turnout, run_path(f"{out_dir}/turnout_csv", run_id), order_by=KEY)
     out.paths["qa_summary_csv"] = write_csv(
         build.qa, run_path(f"{out_dir}/qa_summary_csv", run_id), order_by=("election_date",), single_file=True
@@ -163,8 +182,8 @@ def build_one_election(
     build = TurnoutBuild(CleanInputs.from_raw(tables, elections))
     history = clean_history(tables.vote_history)
     out = Published(run_id)
-    out.paths["turnout"] = write_parquet_version(build.turnout, f"{out_dir}/turnout", run_id)
-    turnout = spark.read.parquet(out.paths["turnout"])
+    out.paths["turnout"] = write_turnout(build.turnout, out_dir, run_id)
+    turnout = read_turnout(spark, out.paths["turnout"])
     out.paths["turnout_csv"] = write_csv(turnout, run_path(f"{out_dir}/turnout_csv", run_id))
     out.paths["qa_summary_csv"] = write_csv(build.qa, run_path(f"{out_dir}/qa_summary_csv", run_id), single_file=True)
     out.paths.update(write_exception_lists(build, out_dir, run_id))

@@ -155,14 +155,14 @@ def turnout_all_elections(spark: SparkSession, folder: str) -> DataFrame:
     """Run the all-elections publish job and return the published turnout."""
     tables = open_tables(spark, folder)
     published = jobs.publish_all_elections(tables, work_folder(spark, "turnout_all"))
-    return spark.read.parquet(published.paths["turnout"]).select(*TURNOUT_COLUMNS)
+    return jobs.read_turnout(spark, published.paths["turnout"])
 
 
 def turnout_one_election(spark: SparkSession, folder: str, label: str = DEFAULT_ELECTION_LABEL) -> DataFrame:
     """Run the one-election build with its QA outputs; return its turnout."""
     tables = open_tables(spark, folder)
     published = jobs.build_one_election(tables, label, work_folder(spark, "turnout_one"))
-    return spark.read.parquet(published.paths["turnout"]).select(*TURNOUT_COLUMNS)
+    return jobs.read_turnout(spark, published.paths["turnout"])
 
 
 def orphan_vote_buckets(spark: SparkSession, folder: str) -> DataFrame:

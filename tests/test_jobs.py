@@ -9,7 +9,7 @@ import tempfile
 from ballotlens.plans import jobs
 from ballotlens.plans import queries as q
 from ballotlens.sources.tables import open_tables
-from ballotlens.sources.workspace import latest_run_path, local_path, read_latest_parquet
+from ballotlens.sources.workspace import latest_run_path, local_path
 from helpers import history_rows, registry_rows, stats_rows, write_tables
 
 F24 = "voter_stats_20241105.txt"
@@ -41,8 +41,14 @@ def test_rerun_publishes_a_newer_version_and_stopped_runs_are_ignored(spark):
     # A run that stopped before committing leaves only Spark's temporary files.
     os.makedirs(f"{out}/turnout/run=99999999T999999999999999-stopped/_temporary/0")
     assert latest_run_path(spark, f"{out}/turnout").endswith(second.run_id)
-    rows = {tuple(r) for r in read_latest_parquet(spark, f"{out}/turnout").drop("run").collect()}
+    published = jobs.read_turnout(spark, latest_run_path(spark, f"{out}/turnout"))
+    rows = {tuple(r) for r in published.collect()}
     assert rows == {tuple(r) for r in q.turnout_all_elections(spark, folder).collect()}
+    # Partitioned by election: selecting one election reads only its folder.
+    one = published.where("election_date = '2024-11-05'")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(election_date" in plan and "2024-11-05" in plan
+    assert {r.election_date for r in one.collect()} == {"2024-11-05"}
     qa = csv_text(second.paths["qa_summary_csv"]).splitlines()
     assert qa[0].startswith("election_date,election_lbl,total_voted_ncids")
     assert [line.split(",")[0] for line in qa[1:]] == ["2022-11-08", "2024-11-05"]
