@@ -44,6 +44,14 @@ class CleanInputs:
     stats: DataFrame
     elections: DataFrame
 
+    @classmethod
+    def from_staged(cls, staged: dict[str, DataFrame], elections: DataFrame) -> CleanInputs:
+        """Inputs read from tables staged by the staging job (see
+        ``plans.jobs.read_staged``).  The history is partitioned by election
+        label there, so joining it to a few elections reads only their
+        folders."""
+        return cls(history=staged["history"], registry=staged["registry"], stats=staged["stats"], elections=elections)
+
     @classmethod
     def from_raw(cls, tables: Tables, elections: DataFrame) -> CleanInputs:
         return cls(

@@ -80,13 +80,16 @@ def election_from_label(spark: SparkSession, label: str) -> DataFrame:
     The election's stats rows are those of ``voter_stats_YYYYMMDD.txt`` of the
     same date.  The row is a small dataset rather than literal columns, so the
     optimizer keeps the joins on it as broadcast hash joins instead of folding
-    the values into filters and nested-loop joins.
+    the values into filters and nested-loop joins.  Its filter on the label
+    lets the optimizer infer the same filter for the history it is joined to,
+    which prunes every other label's folder of a staged history.
     """
     lbl, iso, year = label_parts(label)
     stamp = iso.replace("-", "")
     row = [(f"{STATS_FILE_PREFIX}{stamp}.txt", lbl, iso, year)]
     schema = "file_name string, election_lbl string, election_date string, election_year int"
-    return F.broadcast(spark.createDataFrame(row, schema))
+    one = spark.createDataFrame(row, schema).where(F.col("election_lbl") == F.lit(lbl))
+    return F.broadcast(one)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:

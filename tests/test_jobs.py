@@ -4,6 +4,7 @@ The voters and counts are made up for the test.
 """
 
 import os
+import re
 import tempfile
 
 from ballotlens.plans import jobs
@@ -90,3 +91,19 @@ def test_staged_tables_read_back_unchanged(spark):
     assert sorted(map(tuple, staged["history"].select("election_lbl", "ncid", "county_desc").collect())) == sorted(
         map(tuple, q.stage_cleaned_inputs(spark, folder).collect()))
     assert staged["registry"].count() == 2 and staged["stats"].count() == 2
+
+
+def test_build_from_staged_tables_prunes_other_elections(spark):
+    from ballotlens.plans.build import CleanInputs, TurnoutBuild
+    from ballotlens.sources.listing import election_from_label
+
+    folder = small_tables(spark)
+    out = tempfile.mkdtemp(prefix="stage-")
+    jobs.stage_cleaned_inputs(open_tables(spark, folder), out)
+    staged = jobs.read_staged(spark, out)
+    one = TurnoutBuild(CleanInputs.from_staged(staged, election_from_label(spark, "11/05/2024"))).turnout
+    raw = TurnoutBuild(CleanInputs.from_raw(open_tables(spark, folder), election_from_label(spark, "11/05/2024"))).turnout
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, raw.collect()))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert any("election_lbl" in f and "= 11/05/2024" in f for f in filters), filters
