@@ -56,3 +56,27 @@ def test_history_scan_reads_only_used_columns(spark, data_dir):
     history_schema = [s for s in schemas if "ncid" in s and "election_lbl" in s]
     assert history_schema, text
     assert all("voter_reg_num" not in s and "election_desc" not in s for s in history_schema)
+
+
+WRITING = {"turnout_all_elections", "turnout_one_election", "stage_cleaned_inputs", "ordered_turnout",
+           "published_turnout_readback", "qa_summary_all_elections", "unmatched_voter_list",
+           "county_mismatch_list", "election_catalogue"}
+
+
+def test_no_query_pairs_rows_when_nothing_is_small(spark, data_dir):
+    """With size-based broadcasting off, as for inputs too large to send
+    whole, no plan falls back to a nested-loop or cartesian join."""
+    import inspect
+
+    folder = f"{data_dir}/sf0.001"
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, fn in vars(q).items():
+            if not inspect.isfunction(fn) or fn.__module__ != q.__name__ or name.startswith("_") or name in WRITING:
+                continue
+            text = plan_text(fn(spark, folder))
+            for bad in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+                assert bad not in text, (name, bad)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
