@@ -1,12 +1,12 @@
 """From vote records to counted voters: election match, dedupe, registry join.
 
 Plan shape.  The vote history is the largest input.  It is filtered to the
-listed elections first (a join to the small elections table, which Spark
-broadcasts by its size), then aggregated per (election, voter).  That
+listed elections first (a join to the small elections table, broadcast once
+its listing has been counted), then aggregated per (election, voter).  That
 aggregation is partial on the map side, so repeated rows and a voter id that
 holds a large share of all rows collapse before the shuffle.  The deduplicated
-rows, at most one per voter and election, then meet the registry in one
-shuffled equi-join on ``ncid``.
+rows, at most one per voter and election, then meet the registry on ``ncid``
+in an inner join plus an anti join that share their shuffles.
 """
 
 from __future__ import annotations
