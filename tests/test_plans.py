@@ -80,3 +80,25 @@ def test_no_query_pairs_rows_when_nothing_is_small(spark, data_dir):
                 assert bad not in text, (name, bad)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def _hinted(df):
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcasts_follow_their_size_checks(spark, monkeypatch):
+    from datetime import datetime
+
+    from ballotlens.operators.sizing import broadcast_if_small
+    from ballotlens.sources import listing
+
+    small = spark.range(10)
+    assert _hinted(broadcast_if_small(small, max_rows=10))
+    assert not _hinted(broadcast_if_small(small, max_rows=9))
+    names = spark.createDataFrame([("voter_stats_20241105.txt", datetime(2025, 1, 1)),
+                                   ("voter_stats_20221108.txt", datetime(2025, 1, 1))],
+                                  "file_name string, modified_ts timestamp")
+    assert _hinted(listing.discover_elections(names))
+    monkeypatch.setattr(listing, "MAX_BROADCAST_ELECTIONS", 1)
+    assert not _hinted(listing.discover_elections(names))
+    assert not _hinted(listing.discover_elections(names, validate=False))
