@@ -23,6 +23,10 @@ from ballotlens.functions.measures import clamp01, ratio
 from ballotlens.schemas import ALL, DIMS, HIGH_PERCENTILE, LOW_PERCENTILE, MIN_COUNTIES_FOR_BOUNDS
 
 
+# Names of the dimensions as filters, next to their columns.
+FILTER_NAMES = dict(zip(("party", "race", "ethnicity", "sex", "age"), DIMS))
+
+
 def _zero() -> Column:
     return F.lit(0).cast("long")
 
@@ -40,13 +44,15 @@ def county_key() -> Column:
 def slice_filter(filters: Mapping[str, str] | None) -> Column:
     """Conjunction of the active equality filters on raw cells.
 
-    ``filters`` maps dimension columns to a code or ``All``.  A padded cell
-    never equals its trimmed code, and NULL never equals anything.
+    ``filters`` maps dimensions, by display name (``party``) or column
+    (``party_cd``), to a code or ``All``.  A padded cell never equals its
+    trimmed code, and NULL never equals anything.
     """
     cond = F.lit(True)
-    for dim, value in (filters or {}).items():
+    for name, value in (filters or {}).items():
+        dim = FILTER_NAMES.get(name, name)
         if dim not in DIMS:
-            raise ValueError(f"unknown dimension {dim!r}; expected one of {DIMS}")
+            raise ValueError(f"unknown dimension {name!r}; expected one of {(*FILTER_NAMES, *DIMS)}")
         if value is None or value == ALL:
             continue
         cond = cond & (F.col(dim) == F.lit(value))

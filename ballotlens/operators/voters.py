@@ -6,7 +6,7 @@ its listing has been counted), then aggregated per (election, voter).  That
 aggregation is partial on the map side, so repeated rows and a voter id that
 holds a large share of all rows collapse before the shuffle.  The deduplicated
 rows, at most one per voter and election, then meet the registry on ``ncid``
-in an inner join plus an anti join that share their shuffles.
+in an inner join plus an anti join that share the shuffle of the votes.
 """
 
 from __future__ import annotations
@@ -61,9 +61,9 @@ def enrich_votes(deduped: DataFrame, registry: DataFrame) -> DataFrame:
     The left join is written as an inner join plus the anti join of the
     voters without a registry row.  The rows are the same, but adaptive
     execution can split a hot voter id on either side of an inner join,
-    while a left outer join only lets it split the vote side.  Both joins
-    take the same inputs, so each input is shuffled once and the second join
-    reuses the exchanges.
+    while a left outer join only lets it split the vote side.  The votes are
+    shuffled once for both joins; the registry is read twice, the second time
+    for its voter ids alone.
     """
     reg = registry.select("ncid", *REGISTRY_ATTRIBUTES)
     found = deduped.join(reg, "ncid", "inner")

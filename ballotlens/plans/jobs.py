@@ -21,7 +21,7 @@ from ballotlens.schemas import KEY, TURNOUT_COLUMNS
 from ballotlens.sources.csv_io import CSV_WRITE_OPTIONS, write_csv
 from ballotlens.sources.listing import discover_elections, election_from_label
 from ballotlens.sources.tables import Tables
-from ballotlens.sources.workspace import latest_run_path, new_run_id, run_path, write_parquet_version
+from ballotlens.sources.workspace import complete_run, latest_run_path, new_run_id, run_path, write_parquet_version
 
 log = logging.getLogger(__name__)
 
@@ -87,12 +87,13 @@ def stage_cleaned_inputs(tables: Tables, out_dir: str, run_id: str | None = None
     out.paths["registry"] = write_parquet_version(registry, f"{out_dir}/registry", run_id)
     stats = clean_stats(tables.voter_stats).hint("rebalance")
     out.paths["stats"] = write_parquet_version(stats, f"{out_dir}/stats", run_id)
+    complete_run(tables.spark, out_dir, run_id)
     return out
 
 
 def read_staged(spark: SparkSession, staged_dir: str) -> dict[str, DataFrame]:
     """The newest staged version of each cleaned input."""
-    return {name: read_staged_version(spark, name, latest_run_path(spark, f"{staged_dir}/{name}")) for name in STAGED}
+    return {name: read_staged_version(spark, name, latest_run_path(spark, staged_dir, name)) for name in STAGED}
 
 
 def publish_all_elections(tables: Tables, out_dir: str, run_id: str | None = None) -> Published:
@@ -112,18 +113,35 @@ def publish_all_elections(tables: Tables, out_dir: str, run_id: str | None = Non
     out = Published(run_id, dict(staged.paths))
     # The voter-registry join feeds both the turnout and the QA summary:
     # write it once so neither recomputes the dedupe and the join.
-    out.paths["enriched"] = write_parquet_version(TurnoutBuild(inputs).enriched, f"{out_dir}/enriched", run_id)
-    build = TurnoutBuild(inputs, enriched=spark.read.parquet(out.paths["enriched"]))
+    build = with_written_votes(TurnoutBuild(inputs), spark, out_dir, run_id)
+    out.paths["enriched"] = run_path(f"{out_dir}/enriched", run_id)
     out.paths["turnout"] = write_turnout(build.turnout, out_dir, run_id)
     turnout = read_turnout(spark, out.paths["turnout"])
     out.paths["turnout_csv"] = write_csv(turnout, run_path(f"{out_dir}/turnout_csv", run_id), order_by=KEY)
     out.paths["qa_summary_csv"] = write_csv(
         build.qa, run_path(f"{out_dir}/qa_summary_csv", run_id), order_by=("election_date",), single_file=True
     )
+    complete_run(spark, out_dir, run_id)
     return out
 
 
-def write_exception_lists(build: TurnoutBuild, out_dir: str, run_id: str) -> dict[str, str]:
+def read_published_turnout(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The turnout table of the newest complete publish under ``out_dir``."""
+    return read_turnout(spark, latest_run_path(spark, out_dir, "turnout"))
+
+
+def with_written_votes(build: TurnoutBuild, spark: SparkSession, out_dir: str, run_id: str) -> TurnoutBuild:
+    """The same build over its voter-registry join as written once, so that several outputs share it."""
+    path = write_parquet_version(build.enriched, f"{out_dir}/enriched", run_id)
+    return TurnoutBuild(build.inputs, enriched=spark.read.parquet(path))
+
+
+EXCEPTION_LISTS = {"unmatched_voters": "unmatched", "county_mismatches": "mismatches"}
+
+
+def write_exception_lists(
+    build: TurnoutBuild, out_dir: str, run_id: str, names: tuple[str, ...] = tuple(EXCEPTION_LISTS)
+) -> dict[str, str]:
     """Unmatched-voter and county-mismatch lists, one CSV per election.
 
     Each list is written once, partitioned by ISO election date
@@ -131,7 +149,7 @@ def write_exception_lists(build: TurnoutBuild, out_dir: str, run_id: str) -> dic
     gets a header-only CSV, written from the elections table.
     """
     paths = {}
-    lists = {"unmatched_voters": build.unmatched, "county_mismatches": build.mismatches}
+    lists = {name: getattr(build, EXCEPTION_LISTS[name]) for name in names}
     for name, rows in lists.items():
         base = run_path(f"{out_dir}/{name}", run_id)
         rows.hint("rebalance", "election_date").write.mode("errorifexists").partitionBy("election_date").options(
@@ -179,7 +197,7 @@ def build_one_election(
     spark = tables.spark
     run_id = run_id or new_run_id()
     elections = election_from_label(spark, label)
-    build = TurnoutBuild(CleanInputs.from_raw(tables, elections))
+    build = with_written_votes(TurnoutBuild(CleanInputs.from_raw(tables, elections)), spark, out_dir, run_id)
     history = clean_history(tables.vote_history)
     out = Published(run_id)
     out.paths["turnout"] = write_turnout(build.turnout, out_dir, run_id)
@@ -202,6 +220,7 @@ def build_one_election(
     )
     for row in spark.read.options(header="true").csv(out.paths["reconciliation_csv"]).collect():
         log.info("reconciliation %s", row.asDict())
+    complete_run(spark, out_dir, run_id)
     return out
 
 
@@ -219,9 +238,11 @@ __all__ = [
     "Published",
     "build_one_election",
     "publish_all_elections",
+    "read_published_turnout",
     "read_staged",
     "stage_cleaned_inputs",
     "write_catalogue",
+    "with_written_votes",
     "write_exception_lists",
 ]
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ballotlens.functions.dates import date_to_label
 from ballotlens.operators import cube as cube_ops
 from ballotlens.operators import facets, quality, slices
-from ballotlens.operators.catalogue import election_catalogue as catalogue_of
 from ballotlens.operators.cleaning import clean_history, clean_registry, clean_stats
 from ballotlens.operators.ordering import with_position
 from ballotlens.plans import jobs
@@ -237,23 +236,26 @@ def build_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def vote_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per election, whether every counted voter row is dropped, counted or an orphan vote."""
-    return _build(spark, folder).conservation
+    build = jobs.with_written_votes(_build(spark, folder), spark, work_folder(spark, "conservation"), new_run_id())
+    return build.conservation
+
+
+def _exception_list(spark: SparkSession, folder: str, name: str) -> TurnoutBuild:
+    """Write one exception list; returns the build over the votes as written for it."""
+    out_dir, run_id = work_folder(spark, "exceptions"), new_run_id()
+    build = jobs.with_written_votes(_build(spark, folder), spark, out_dir, run_id)
+    jobs.write_exception_lists(build, out_dir, run_id, (name,))
+    return build
 
 
 def unmatched_voter_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Voters without a registry county, per election; the exception lists
-    are also written as one CSV per election."""
-    build = _build(spark, folder)
-    jobs.write_exception_lists(build, work_folder(spark, "exceptions"), new_run_id())
-    return build.unmatched
+    """Voters without a registry county, per election; also written as one CSV per election."""
+    return _exception_list(spark, folder, "unmatched_voters").unmatched
 
 
 def county_mismatch_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Voters who voted outside their registry county, per election; the
-    exception lists are also written as one CSV per election."""
-    build = _build(spark, folder)
-    jobs.write_exception_lists(build, work_folder(spark, "exceptions"), new_run_id())
-    return build.mismatches
+    """Voters who voted outside their registry county, per election; also written as one CSV per election."""
+    return _exception_list(spark, folder, "county_mismatches").mismatches
 
 
 def repeat_vote_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,8 +302,8 @@ def election_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (date, contest) pairs of the history; also written as one
     sorted CSV."""
     tables = open_tables(spark, folder)
-    jobs.write_catalogue(tables, work_folder(spark, "catalogue"))
-    return catalogue_of(tables.vote_history)
+    path = jobs.write_catalogue(tables, work_folder(spark, "catalogue"))
+    return read_csv_text(spark, path, ("election_date", "election_desc"))
 
 
 def approx_distinct_voters_by_county(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,48 +349,59 @@ def turnout_with_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _slice_counties(
-    spark: SparkSession, folder: str, election_date: str, filters: Mapping[str, str] | None
+    spark: SparkSession, folder: str, election_date: str, published: str | None, filters: Mapping[str, str]
 ) -> DataFrame:
     date_to_label(election_date)  # rejects a date that is not YYYY-MM-DD
-    rows = slices.slice_rows(_turnout(spark, folder), election_date, filters)
+    turnout = jobs.read_published_turnout(spark, published) if published else _turnout(spark, folder)
+    rows = slices.slice_rows(turnout, election_date, filters)
     return slices.county_rollup(rows)
 
 
 def county_turnout_slice(
-    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE, **filters: str
+    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE,
+    published: str | None = None, **filters: str
 ) -> DataFrame:
-    """County rollup of one slice: ``filters`` map dimension columns
-    (``party_cd``, ``race_code``, ``ethnic_code``, ``sex_code``,
-    ``age_group``) to a code or ``All``."""
-    counties = _slice_counties(spark, folder, election_date, filters)
+    """County rollup of one slice: ``filters`` map dimensions (``party``,
+    ``race``, ``ethnicity``, ``sex``, ``age``, or their columns) to a code or
+    ``All``.
+
+    This and the other slice queries build turnout from the raw tables.  Given
+    ``published``, the output folder of a publishing job, they read its newest
+    turnout table instead, and of that only the election asked for.
+    """
+    counties = _slice_counties(spark, folder, election_date, published, filters)
     return counties.select("county_desc", "registered", "voted", "turnout")
 
 
 def slice_statewide_total(
-    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE, **filters: str
+    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE,
+    published: str | None = None, **filters: str
 ) -> DataFrame:
     """Statewide total of one slice: summed votes and registrations, rate unclamped."""
-    return slices.slice_total(_slice_counties(spark, folder, election_date, filters))
+    return slices.slice_total(_slice_counties(spark, folder, election_date, published, filters))
 
 
 def county_percentile_bounds(
-    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE, **filters: str
+    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE,
+    published: str | None = None, **filters: str
 ) -> DataFrame:
     """The slice's colour-scale bounds: 5th and 95th percentile of its county rates."""
-    scaled = slices.with_scale(_slice_counties(spark, folder, election_date, filters), ("election_date",))
+    scaled = slices.with_scale(_slice_counties(spark, folder, election_date, published, filters), ("election_date",))
     return slices.slice_bounds(scaled)
 
 
 def county_scaled_turnout(
-    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE, **filters: str
+    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE,
+    published: str | None = None, **filters: str
 ) -> DataFrame:
     """County rates of one slice rescaled between the slice's percentile bounds."""
-    scaled = slices.with_scale(_slice_counties(spark, folder, election_date, filters), ("election_date",))
+    scaled = slices.with_scale(_slice_counties(spark, folder, election_date, published, filters), ("election_date",))
     return scaled.select("county_desc", "registered", "voted", "turnout", "lo", "hi", "scaled")
 
 
 def county_map_report(
-    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE, **filters: str
+    spark: SparkSession, folder: str, election_date: str = DEFAULT_ELECTION_DATE,
+    published: str | None = None, **filters: str
 ) -> DataFrame:
     """The table behind the county map: every feature with its county's
     figures (NULL when the county has no data), the slice's bounds and its
@@ -399,7 +412,7 @@ def county_map_report(
     report, which has one row per map feature; no row is paired with another.
     """
     tables = open_tables(spark, folder)
-    counties = _slice_counties(spark, folder, election_date, filters)
+    counties = _slice_counties(spark, folder, election_date, published, filters)
     scaled = slices.with_scale(counties, ("election_date",))
     summary = slices.slice_summary(scaled)
     features = county_features(tables.county_shapes)

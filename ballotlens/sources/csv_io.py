@@ -42,6 +42,7 @@ CSV_READ_OPTIONS = {
     "nullValue": NULL_SENTINEL,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
     "mode": "FAILFAST",
 }
 

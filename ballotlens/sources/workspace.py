@@ -1,11 +1,10 @@
 """Where jobs write, and how reruns replace earlier outputs without deleting.
 
 Jobs never delete or overwrite a folder they were given.  Each run writes
-into its own ``run=<run id>`` subfolder of every output table; run ids sort
-by start time, so the *published* version of a table is its newest committed
-run.  Spark moves files into place only when a write job commits, so a run
-that was stopped part-way leaves no data files and is never picked up; a
-restarted run simply publishes a newer version.  Old runs stay until an
+into its own ``run=<run id>`` subfolder of every output table and, after all of
+them, a marker.  Run ids sort by start time; readers take the newest run with a
+marker, so a run that was stopped part-way is never picked up, and a restarted
+run supersedes the earlier one for all tables at once.  Old runs stay until an
 operator's retention policy removes them.
 
 Scratch and output folders default to a subfolder of the session's
@@ -23,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RUN_COLUMN = "run"
+# Folder that holds one marker for each complete run.
+COMPLETED = "completed"
 
 
 def new_run_id() -> str:
@@ -75,22 +76,35 @@ def write_parquet_version(df: DataFrame, table_dir: str, run_id: str, partition_
     return path
 
 
-def read_latest_parquet(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of a versioned Parquet table."""
-    return spark.read.parquet(latest_run_path(spark, table_dir))
+def complete_run(spark: SparkSession, out_dir: str, run_id: str) -> None:
+    """Mark a run as complete; call it after all of the run's outputs have been written."""
+    spark.range(1).select(F.lit(run_id).alias("value")).write.text(run_path(f"{out_dir.rstrip('/')}/{COMPLETED}", run_id))
 
 
-def latest_run_path(spark: SparkSession, table_dir: str) -> str:
-    """Path of the newest committed run of a versioned table.
+def newest_complete(spark: SparkSession, folder: str, before: str | None = None) -> str | None:
+    """Name of the last subfolder by name, below ``before`` if given, that a write job has completed.
 
-    The runs are discovered as a partition column of the table folder, which
-    lists only folders holding committed data files.
+    Spark puts its ``_SUCCESS`` file into a folder after all data files.  Only names are
+    listed, and subfolders are looked into from the last one on.
     """
-    runs = spark.read.format("binaryFile").load(table_dir.rstrip("/")).select(F.col(RUN_COLUMN))
-    latest = runs.agg(F.max(RUN_COLUMN).alias("latest")).first()["latest"]
-    if latest is None:
-        raise FileNotFoundError(f"no committed version under {table_dir}")
-    return run_path(table_dir, latest)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((s.getPath().getName() for s in files.listStatus(path)), reverse=True) if files.exists(path) else []
+    for name in names:
+        if (before is None or name < before) and files.exists(path.suffix(f"/{name}/_SUCCESS")):
+            return name
+    return None
+
+
+def latest_run_path(spark: SparkSession, out_dir: str, table: str) -> str:
+    """Path of a table's version in the newest complete run under ``out_dir``.
+
+    All tables come from the same run, so readers never see outputs of two runs together.
+    """
+    run = newest_complete(spark, f"{out_dir.rstrip('/')}/{COMPLETED}")
+    if run is None:
+        raise FileNotFoundError(f"no complete run under {out_dir}")
+    return f"{out_dir.rstrip('/')}/{table}/{run}"
 
 
 def local_path(path: str) -> str:

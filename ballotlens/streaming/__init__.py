@@ -5,7 +5,7 @@ from ballotlens.streaming.history_stream import (
     compact_dedupe_table,
     read_dedupe_table,
     read_history_stream,
-    read_upsert_table,
+    read_upsert_qa,
     read_upsert_turnout,
     run_dedupe_stream,
     run_turnout_upsert,
@@ -16,7 +16,7 @@ __all__ = [
     "compact_dedupe_table",
     "read_dedupe_table",
     "read_history_stream",
-    "read_upsert_table",
+    "read_upsert_qa",
     "read_upsert_turnout",
     "run_dedupe_stream",
     "run_turnout_upsert",

@@ -24,8 +24,9 @@ voters are rewritten, so a batch of late votes for one election does not
 rewrite the others.  Every output of batch ``b`` is computed only from
 committed outputs of earlier batches and is written as a new version
 ``batch=b/attempt=<id>``; a replayed batch therefore recomputes the same
-content, and readers take one attempt of the newest batch (per election for
-the turnout table).
+content.  After all outputs of a batch, a small table names the current version
+of each election's turnout.  Readers and later batches start from the newest
+such table, so a batch that stopped part-way counts for nothing.
 """
 
 from __future__ import annotations
@@ -35,15 +36,16 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotlens.functions.measures import ratio
 from ballotlens.operators import buckets, quality
 from ballotlens.operators.cleaning import clean_history
-from ballotlens.operators.voters import REGISTRY_ATTRIBUTES, matched_voters
+from ballotlens.operators.voters import REGISTRY_ATTRIBUTES, enrich_votes, matched_voters
 from ballotlens.schemas import KEY, TURNOUT_COLUMNS
+from ballotlens.sources.workspace import newest_complete
 
 BATCH = "batch"
 ATTEMPT = "attempt"
@@ -165,15 +167,17 @@ def read_dedupe_table(spark: SparkSession, table_dir: str, snapshot_dir: str | N
 def compact_dedupe_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> str | None:
     """Fold the log into a snapshot so reads stop growing with the batches.
 
-    The snapshot ``upto=<b>`` holds the current table through batch ``b``,
-    the newest batch logged when compaction starts; later batches keep
-    coming from the log.  Nothing is deleted: old log batches and snapshots
-    stay until an operator's retention removes them.  Returns the snapshot
-    path, or None when there is nothing new to fold.
+    The snapshot ``upto=<b>`` holds the current table through batch ``b``, the
+    one before the newest batch logged when compaction starts; that newest batch
+    may still be writing or be replayed, so it and later ones keep coming from
+    the log.  Nothing is deleted: old log batches and snapshots stay until an
+    operator's retention removes them.  Returns the snapshot path, or None when
+    there is nothing new to fold.
     """
-    latest = _max_partition_value(spark, table_dir, BATCH)
+    newest = _max_partition_value(spark, table_dir, BATCH)
     previous = _max_partition_value(spark, snapshot_dir, UPTO)
-    if latest is None or (previous is not None and previous >= latest):
+    latest = None if newest is None else newest - 1
+    if latest is None or latest < 0 or (previous is not None and previous >= latest):
         return None
     rows = _dedupe_rows(spark, table_dir, snapshot_dir, upto=latest)
     current = rows.groupBy("election_date", "ncid").agg(F.min("voted_county_desc").alias("voted_county_desc"))
@@ -195,6 +199,11 @@ class UpsertTables:
     def voters(self) -> str:
         return f"{self.root}/voters"
 
+    @property
+    def voter_snapshots(self) -> str:
+        """Where :func:`compact_dedupe_table` may fold the voter log of a running job."""
+        return f"{self.root}/voter_snapshots"
+
     @property
     def turnout(self) -> str:
         return f"{self.root}/turnout"
@@ -203,35 +212,36 @@ class UpsertTables:
     def qa(self) -> str:
         return f"{self.root}/qa_summary"
 
+    @property
+    def versions(self) -> str:
+        """One small table for each completed batch: which version of each election's turnout is current."""
+        return f"{self.root}/versions"
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(batch, attempt) of every committed version of a versioned table."""
-    files = _committed_files(spark, table_dir)
-    if files is None:
-        return spark.createDataFrame([], f"{BATCH} long, {ATTEMPT} string")
-    return files.select(F.col(BATCH).cast("long").alias(BATCH), F.col(ATTEMPT).cast("string").alias(ATTEMPT))
+
+VERSION_SCHEMA = f"election_date string, {BATCH} long, {ATTEMPT} string"
 
 
-def _version_before(spark: SparkSession, table_dir: str, batch_id: int | None) -> tuple[int, str] | None:
-    """The chosen version of the newest batch before ``batch_id`` (any batch
-    when ``batch_id`` is None): the smallest committed attempt id."""
-    versions = _committed_versions(spark, table_dir)
-    if batch_id is not None:
-        versions = versions.where(F.col(BATCH) < batch_id)
-    row = versions.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT)).orderBy(F.col(BATCH).desc()).first()
-    return None if row is None else (row[BATCH], row[ATTEMPT])
+def _marker(batch_id: int, attempt: str = "") -> str:
+    """Names of completed batches sort by batch number."""
+    return f"{batch_id:012d}{attempt}"
+
+
+def _newest_batch(spark: SparkSession, tables: UpsertTables, batch_id: int | None = None) -> tuple[int, str] | None:
+    """Number and attempt of the newest completed batch (before ``batch_id``)."""
+    name = newest_complete(spark, tables.versions, None if batch_id is None else _marker(batch_id))
+    return None if name is None else (int(name[:12]), name[12:])
 
 
 def _version_path(table_dir: str, version: tuple[int, str]) -> str:
     return f"{table_dir}/{BATCH}={version[0]}/{ATTEMPT}={version[1]}"
 
 
-def read_upsert_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of a table maintained by the upsert job."""
-    version = _version_before(spark, table_dir, None)
+def read_upsert_qa(spark: SparkSession, tables: UpsertTables) -> DataFrame:
+    """The QA table as the newest completed batch left it."""
+    version = _newest_batch(spark, tables)
     if version is None:
-        raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(_version_path(table_dir, version))
+        raise FileNotFoundError(f"no completed batch under {tables.root}")
+    return spark.read.parquet(_version_path(tables.qa, version))
 
 
 TURNOUT_VERSION_SCHEMA = (
@@ -241,31 +251,15 @@ TURNOUT_VERSION_SCHEMA = (
 )
 
 
-def _election_versions(spark: SparkSession, table_dir: str, batch_id: int | None = None,
-                       elections: list[str] | None = None) -> list[tuple[str, int, str]]:
-    """Per election, the newest committed version before ``batch_id``.
+def _election_versions(spark: SparkSession, tables: UpsertTables, newest: tuple[int, str] | None) -> list[tuple[str, int, str]]:
+    """Per election, the turnout version that was current after batch ``newest``.
 
-    The turnout table is versioned per election, one folder
-    ``batch=b/attempt=a/election_date=d`` per rewrite; of several attempts of
-    one batch the smallest id is taken.  The result has one entry per
-    election, so it is bounded by the elections listing.
+    There is one entry per election, so the list is bounded by the elections listing.
     """
-    files = _committed_files(spark, table_dir)
-    if files is None:
+    if newest is None:
         return []
-    versions = files.select(
-        F.col("election_date").cast("string").alias("election_date"),
-        F.col(BATCH).cast("long").alias(BATCH),
-        F.col(ATTEMPT).cast("string").alias(ATTEMPT),
-    )
-    if batch_id is not None:
-        versions = versions.where(F.col(BATCH) < batch_id)
-    if elections is not None:
-        versions = versions.where(F.col("election_date").isin(elections))
-    per_batch = versions.groupBy("election_date", BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-    newest_first = Window.partitionBy("election_date").orderBy(F.col(BATCH).desc())
-    newest = per_batch.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1)
-    return sorted((r["election_date"], r[BATCH], r[ATTEMPT]) for r in newest.collect())
+    rows = spark.read.schema(VERSION_SCHEMA).parquet(f"{tables.versions}/{_marker(*newest)}").collect()
+    return sorted((r["election_date"], r[BATCH], r[ATTEMPT]) for r in rows)
 
 
 def _read_election_versions(spark: SparkSession, table_dir: str, versions: list[tuple[str, int, str]]) -> DataFrame:
@@ -274,12 +268,12 @@ def _read_election_versions(spark: SparkSession, table_dir: str, versions: list[
     return rows.select(*TURNOUT_COLUMNS)
 
 
-def read_upsert_turnout(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The maintained turnout table: each election's newest committed rows."""
-    versions = _election_versions(spark, table_dir)
+def read_upsert_turnout(spark: SparkSession, tables: UpsertTables) -> DataFrame:
+    """The maintained turnout table: each election's rows as the newest completed batch left them."""
+    versions = _election_versions(spark, tables, _newest_batch(spark, tables))
     if not versions:
-        raise FileNotFoundError(f"no committed version under {table_dir}")
-    return _read_election_versions(spark, table_dir, versions)
+        raise FileNotFoundError(f"no completed batch under {tables.root}")
+    return _read_election_versions(spark, tables.turnout, versions)
 
 
 def _initial_turnout(registered: DataFrame) -> DataFrame:
@@ -292,16 +286,6 @@ def _initial_turnout(registered: DataFrame) -> DataFrame:
     )
 
 
-def _initial_qa_counts(elections: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("long")
-    return elections.select(
-        "election_date",
-        zero.alias("total_voted_ncids"),
-        zero.alias("join_mismatches_dropped"),
-        zero.alias("county_mismatches_kept"),
-    )
-
-
 def _mismatch(county: str) -> F.Column:
     c = F.col(county)
     r = F.col("reg_county_desc")
@@ -324,15 +308,10 @@ class TurnoutUpsert:
         batches.  The log is partitioned by election, and semi-joined to the
         batch's voters before it is aggregated, so elections the batch does
         not touch are pruned and only its voters' rows are grouped."""
-        schema = "election_date string, ncid string, prior_county string, seen boolean"
-        try:
-            log = self.spark.read.schema(VOTER_LOG_SCHEMA).parquet(self.tables.voters)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        if _newest_batch(self.spark, self.tables, batch_id) is None:
+            return self.spark.createDataFrame([], "election_date string, ncid string, prior_county string, seen boolean")
         return (
-            log.where(F.col(BATCH) < batch_id)
+            _dedupe_rows(self.spark, self.tables.voters, self.tables.voter_snapshots, upto=batch_id - 1)
             .join(keys, ["election_date", "ncid"], "left_semi")
             .groupBy("election_date", "ncid")
             .agg(F.min("voted_county_desc").alias("prior_county"))
@@ -362,16 +341,24 @@ class TurnoutUpsert:
             changes.unpersist()
 
     def _write_batch(self, changes: DataFrame, batch_id: int, attempt: str) -> None:
+        enriched = enrich_votes(changes, self.registry).persist()
+        try:
+            self._write_outputs(changes, enriched, batch_id, attempt)
+        finally:
+            enriched.unpersist()
+
+    def _write_outputs(self, changes: DataFrame, enriched: DataFrame, batch_id: int, attempt: str) -> None:
         spark = self.spark
-        enriched = changes.join(self.registry, "ncid", "left")
         new_rows = enriched.where(~F.col("seen"))
+        newest = _newest_batch(spark, self.tables, batch_id)
 
         # Turnout: new voters add one vote per registry row to their bucket.
         # The first batch writes every election; later batches rewrite only
         # the elections that gain voters, each from its newest version.
         delta = buckets.voted_buckets(matched_voters(new_rows)).withColumnRenamed("voted_count", "delta")
-        existing = _election_versions(spark, self.tables.turnout, batch_id)
+        existing = _election_versions(spark, self.tables, newest)
         if not existing:
+            touched = [row["election_date"] for row in self.registered.select("election_date").distinct().collect()]
             base = _initial_turnout(self.registered)
         else:
             touched = sorted(r[0] for r in changes.where(~F.col("seen")).select("election_date").distinct().collect())
@@ -406,13 +393,14 @@ class TurnoutUpsert:
             .cast("long")
             .alias("d_kept"),
         )
-        prev_q = _version_before(spark, self.tables.qa, batch_id)
-        if prev_q is None:
-            prev_counts = _initial_qa_counts(self.elections)
+        listed = self.elections.select("election_date")
+        totals = ("total_voted_ncids", "join_mismatches_dropped", "county_mismatches_kept")
+        if newest is None:
+            prev_counts = listed.select("election_date", *[F.lit(0).cast("long").alias(c) for c in totals])
         else:
-            prev_counts = spark.read.parquet(_version_path(self.tables.qa, prev_q)).select(
-                "election_date", "total_voted_ncids", "join_mismatches_dropped", "county_mismatches_kept"
-            )
+            # Elections listed since the last batch start from nothing.
+            before = spark.read.parquet(_version_path(self.tables.qa, newest)).select("election_date", *totals).distinct()
+            prev_counts = listed.join(before, "election_date", "left").fillna(0, list(totals))
         zero = F.lit(0).cast("long")
         new_counts = prev_counts.join(counts, "election_date", "left").select(
             "election_date",
@@ -424,11 +412,16 @@ class TurnoutUpsert:
             _version_path(self.tables.qa, (batch_id, attempt))
         )
 
-        # Voter log last: later batches read only batches before their own.
+        # Later batches read only voters of batches before their own.
         changes.select("election_date", "ncid", "voted_county_desc").withColumn(
             BATCH, F.lit(batch_id).cast("long")
         ).write.mode("append").partitionBy("election_date", BATCH).parquet(self.tables.voters)
 
+        # The versions come last: without them nothing of this batch counts.
+        current = {e: (e, b, a) for e, b, a in existing} | {e: (e, batch_id, attempt) for e in touched}
+        marked = spark.createDataFrame(sorted(current.values()), VERSION_SCHEMA).coalesce(1)
+        marked.write.parquet(f"{self.tables.versions}/{_marker(batch_id, attempt)}")
+
 
 def run_turnout_upsert(
     history_stream: DataFrame,
@@ -447,9 +440,14 @@ def run_turnout_upsert(
     all three are read whole, and denominators are fixed by the first batch.
     After each micro-batch the QA table holds a new version and every
     election that gained voters has new turnout rows; read them with
-    :func:`read_upsert_turnout` and :func:`read_upsert_table`.
+    :func:`read_upsert_turnout` and :func:`read_upsert_qa`.  The registry is
+    written once at the start, so no batch cleans it again, and
+    :func:`compact_dedupe_table` can fold the voter log at any time.
     """
     spark = history_stream.sparkSession
+    staged = f"{tables.root}/registry/{new_attempt_id()}"
+    registry.write.parquet(staged)
+    registry = spark.read.parquet(staged)
     upsert = TurnoutUpsert(spark, tables, registered, registry, elections)
     writer = history_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer

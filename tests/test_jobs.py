@@ -38,11 +38,12 @@ def test_rerun_publishes_a_newer_version_and_stopped_runs_are_ignored(spark):
     first = jobs.publish_all_elections(open_tables(spark, folder), out)
     second = jobs.publish_all_elections(open_tables(spark, folder), out)
     assert second.run_id > first.run_id
-    assert latest_run_path(spark, f"{out}/turnout").endswith(second.run_id)
-    # A run that stopped before committing leaves only Spark's temporary files.
-    os.makedirs(f"{out}/turnout/run=99999999T999999999999999-stopped/_temporary/0")
-    assert latest_run_path(spark, f"{out}/turnout").endswith(second.run_id)
-    published = jobs.read_turnout(spark, latest_run_path(spark, f"{out}/turnout"))
+    assert latest_run_path(spark, out, "turnout").endswith(second.run_id)
+    # A run that wrote its turnout table but stopped before its other outputs stays out of sight.
+    stopped = jobs.read_turnout(spark, second.paths["turnout"]).limit(1)
+    jobs.write_turnout(stopped, out, "99999999T999999999999999-stopped")
+    assert latest_run_path(spark, out, "turnout").endswith(second.run_id)
+    published = jobs.read_turnout(spark, latest_run_path(spark, out, "turnout"))
     rows = {tuple(r) for r in published.collect()}
     assert rows == {tuple(r) for r in q.turnout_all_elections(spark, folder).collect()}
     # Partitioned by election: selecting one election reads only its folder.
@@ -107,3 +108,22 @@ def test_build_from_staged_tables_prunes_other_elections(spark):
     plan = one._jdf.queryExecution().executedPlan().toString()
     filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
     assert any("election_lbl" in f and "= 11/05/2024" in f for f in filters), filters
+
+
+def test_slices_by_name_from_published_turnout(spark):
+    folder = small_tables(spark)
+    out = tempfile.mkdtemp(prefix="publish-")
+    jobs.publish_all_elections(open_tables(spark, folder), out)
+    for name, right, wrong in (("party", "DEM", "REP"), ("race", "W", "B"), ("ethnicity", "NL", "HL"), ("sex", "F", "M"),
+                               ("age", "Age 26 - 40", "Age 18 - 25")):
+        for published in (None, out):
+            rows = q.county_turnout_slice(spark, folder, published=published, **{name: right})
+            assert [tuple(r) for r in rows.collect()] == [("WAKE", 3, 1, 1 / 3)]
+            total = q.slice_statewide_total(spark, folder, published=published, **{name: right}).first()
+            assert (total.registered, total.voted) == (3, 1)
+            bounds = q.county_percentile_bounds(spark, folder, published=published, **{name: right}).first()
+            assert tuple(bounds) == (0.0, 1.0, 1)
+            assert q.county_scaled_turnout(spark, folder, published=published, **{name: right}).first().scaled == 1 / 3
+            assert q.county_turnout_slice(spark, folder, published=published, **{name: wrong}).count() == 0
+    plan = q.county_turnout_slice(spark, folder, published=out, party="DEM")._jdf.queryExecution().executedPlan().toString()
+    assert "vote_history" not in plan and "PartitionFilters: [isnotnull(election_date" in plan

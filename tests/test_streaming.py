@@ -23,7 +23,7 @@ from ballotlens.streaming import (
     compact_dedupe_table,
     read_dedupe_table,
     read_history_stream,
-    read_upsert_table,
+    read_upsert_qa,
     read_upsert_turnout,
     run_dedupe_stream,
     run_turnout_upsert,
@@ -106,10 +106,10 @@ def test_turnout_upsert_equals_batch_build(spark, folder):
         run_turnout_upsert(stream, registered, clean_registry(tables.voter_registry), elections, upsert,
                            f"{root}/checkpoint").awaitTermination()
         # Buckets are updated, never added or removed.
-        assert read_upsert_turnout(spark, upsert.turnout).count() == registered.count()
-    turnout = {tuple(r) for r in read_upsert_turnout(spark, upsert.turnout).collect()}
+        assert read_upsert_turnout(spark, upsert).count() == registered.count()
+    turnout = {tuple(r) for r in read_upsert_turnout(spark, upsert).collect()}
     assert turnout == {tuple(r) for r in q.turnout_all_elections(spark, folder).collect()}
-    qa = {tuple(r) for r in read_upsert_table(spark, upsert.qa).collect()}
+    qa = {tuple(r) for r in read_upsert_qa(spark, upsert).collect()}
     assert qa == {tuple(r) for r in q.qa_summary_all_elections(spark, folder).collect()}
 
 
@@ -125,6 +125,43 @@ def test_replayed_batch_is_not_counted_twice(spark, folder):
     batch = tables.vote_history
     upsert(batch, 0)
     upsert(batch, 0)
-    got = read_upsert_turnout(spark, f"{root}/turnout").agg(F.sum("voted_count")).first()[0]
+    got = read_upsert_turnout(spark, UpsertTables(root)).agg(F.sum("voted_count")).first()[0]
     want = q.turnout_all_elections(spark, folder).agg(F.sum("voted_count")).first()[0]
     assert got == want
+
+
+def test_batch_replayed_after_compaction_loses_no_voter(spark):
+    """The newest batch was half written when the log was folded, and is completed afterwards."""
+    from ballotlens.streaming.history_stream import _append_changes
+
+    root = tempfile.mkdtemp(prefix="compact-")
+    rows = lambda ids: spark.createDataFrame([("2024-11-05", i, "ASH") for i in ids], "election_date string, ncid string, voted_county_desc string")
+    write = _append_changes(f"{root}/log")
+    write(rows(["C1", "C2"]), 0)
+    write(rows(["C3"]), 1)
+    compact_dedupe_table(spark, f"{root}/log", f"{root}/snapshots")
+    write(rows(["C3", "C4"]), 1)
+    seen = {r.ncid for r in read_dedupe_table(spark, f"{root}/log", f"{root}/snapshots").collect()}
+    assert seen == {"C1", "C2", "C3", "C4"}
+
+
+def test_upsert_ignores_incomplete_batches_and_counts_new_elections(spark, folder):
+    """A stopped attempt of the second batch counts for nothing; an election listed later gets its first votes."""
+    from ballotlens.streaming.history_stream import TurnoutUpsert
+
+    root = tempfile.mkdtemp(prefix="listed-")
+    tables, where = open_tables(spark, folder), UpsertTables(root)
+    elections = discover_elections(tables.stats_files)
+    registered = registered_buckets(select_stats(clean_stats(tables.voter_stats), elections))
+    registry = clean_registry(tables.voter_registry)
+    older = elections.where("election_date < '2025-01-01'")
+    votes = tables.vote_history
+    TurnoutUpsert(spark, where, registered.join(older, "election_date", "left_semi"), registry, older)(
+        votes.where("election_lbl <> '11/04/2025'"), 0)
+    read_upsert_turnout(spark, where).limit(1).write.partitionBy("election_date").parquet(f"{where.turnout}/batch=1/attempt=stopped")
+    compact_dedupe_table(spark, where.voters, where.voter_snapshots)
+    TurnoutUpsert(spark, where, registered, registry, elections)(votes.where("election_lbl = '11/04/2025'"), 1)
+    assert {tuple(r) for r in read_upsert_turnout(spark, where).collect()} == {
+        tuple(r) for r in q.turnout_all_elections(spark, folder).collect()}
+    assert {tuple(r) for r in read_upsert_qa(spark, where).collect()} == {
+        tuple(r) for r in q.qa_summary_all_elections(spark, folder).collect()}
