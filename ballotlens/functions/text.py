@@ -50,9 +50,9 @@ def leading_integer_or_zero(c: Column | str) -> Column:
 
 
 def is_present(c: Column | str, header: str) -> Column:
-    """True when a key is not NULL, not blank and not its own column name."""
+    """True when a key is not NULL, not blank and, trimmed, not its own column name."""
     c = _col(c)
-    return c.isNotNull() & (F.length(F.trim(c)) > 0) & (F.lower(c) != F.lit(header.lower()))
+    return c.isNotNull() & (F.length(F.trim(c)) > 0) & (F.lower(F.trim(c)) != F.lit(header.lower()))
 
 
 def empty_to_null(c: Column | str) -> Column:

@@ -18,8 +18,8 @@ hist_raw AS (
 ),
 hist_full AS (
   SELECT * FROM hist_raw
-  WHERE election_lbl IS NOT NULL AND length(trim(election_lbl, ' ')) > 0 AND lower(election_lbl) <> 'election_lbl'
-    AND ncid IS NOT NULL AND length(trim(ncid, ' ')) > 0 AND lower(ncid) <> 'ncid'
+  WHERE election_lbl IS NOT NULL AND length(trim(election_lbl, ' ')) > 0 AND lower(trim(election_lbl, ' ')) <> 'election_lbl'
+    AND ncid IS NOT NULL AND length(trim(ncid, ' ')) > 0 AND lower(trim(ncid, ' ')) <> 'ncid'
 ),
 hist AS (
   SELECT election_lbl, ncid, county_desc FROM hist_full
@@ -39,7 +39,7 @@ reg AS (
            replace(trim(gender_code, ' '), '"', '') AS sex_code,
            replace(trim(birth_year, ' '), '"', '') AS birth_year
     FROM voter_registry)
-  WHERE ncid IS NOT NULL AND length(trim(ncid, ' ')) > 0 AND lower(ncid) <> 'ncid'
+  WHERE ncid IS NOT NULL AND length(trim(ncid, ' ')) > 0 AND lower(trim(ncid, ' ')) <> 'ncid'
 ),
 enriched AS (
   SELECT d.election_date, d.election_year, d.ncid, d.voted_county_desc,

@@ -15,6 +15,8 @@ are split with ``split`` and fields picked by position with ``get``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,21 @@ def _field(fields: Column, position: int) -> Column:
     return empty_to_null(F.get(fields, position))
 
 
+def _in_files(pattern: str) -> Column:
+    """Lines of files whose name matches ``pattern``.
+
+    The pattern's fixed beginning is tested on its own, because only that test
+    reaches the scan and skips the other files' lines there.
+    """
+    start = re.match(r"\^(\w+)", pattern)[1]
+    return F.col("file_name").startswith(start) & F.col("file_name").rlike(pattern)
+
+
 def _lenient_fields(lines: DataFrame, file_pattern: str) -> DataFrame:
     """Non-empty, valid UTF-8 lines of matching files, split on tabs."""
     text = _text(F.col("line"))
     return (
-        lines.where(F.col("file_name").rlike(file_pattern))
+        lines.where(_in_files(file_pattern))
         .where(F.length(F.col("line")) > 0)
         .where(F.is_valid_utf8(text))
         .select(F.col("line_id"), F.split(text, "\t", -1).alias("fields"))
@@ -120,7 +132,7 @@ def scan_stats_lines(lines: DataFrame) -> DataFrame:
         ),
     ).otherwise(fields)
     split = (
-        lines.where(F.col("file_name").rlike(STATS_FILE_PATTERN))
+        lines.where(_in_files(STATS_FILE_PATTERN))
         .where(F.length(F.col("line")) > 0)
         .select(F.col("line_id"), F.col("file_name"), checked.alias("fields"))
     )

@@ -47,21 +47,16 @@ def discover_elections(listing: DataFrame, *, validate: bool = True) -> DataFram
     names = listing.select(F.col("file_name"))
     listed = None
     if validate:
-        checked = (
-            names.where(F.col("file_name").startswith(STATS_FILE_PREFIX) & F.col("file_name").endswith(".txt"))
-            .select(
-                F.count(F.lit(1)).alias("stats_files"),
-                F.collect_list(F.when(~F.col("file_name").rlike(STATS_FILE_PATTERN), F.col("file_name"))).alias(
-                    "skipped"
-                ),
-            )
-            .first()
-        )
+        name = F.col("file_name")
+        checked = names.select(
+            F.count_if(name.startswith(STATS_FILE_PREFIX) & name.endswith(".txt")).alias("stats_files"),
+            F.collect_list(F.when(~name.rlike(STATS_FILE_PATTERN), name)).alias("skipped"),
+        ).first()
         if checked["stats_files"] == 0:
             raise NoStatsFilesError("the stats listing holds no voter_stats_*.txt file")
         listed = checked["stats_files"]
         for name in sorted(checked["skipped"]):
-            log.warning("skipping stats file %s: its name holds no YYYYMMDD date", name)
+            log.warning("skipping %s: it is not named voter_stats_YYYYMMDD.txt", name)
     stamp = F.regexp_extract("file_name", STATS_FILE_PATTERN, 1)
     elections = names.where(F.col("file_name").rlike(STATS_FILE_PATTERN)).select(
         F.col("file_name"),

@@ -21,7 +21,8 @@ def test_dated_names_give_elections(spark, caplog):
         ("voter_stats_20231107.txt", "11/07/2023", "2023-11-07", 2023),
         ("voter_stats_20241105.txt", "11/05/2024", "2024-11-05", 2024),
     ]
-    assert "voter_stats_2024.txt" in caplog.text
+    for name in ("voter_stats_2024.txt", "readme.md", "voter_stats_20241105.txt.bak"):
+        assert name in caplog.text
 
 
 def test_no_stats_file_fails(spark):
