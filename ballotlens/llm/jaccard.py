@@ -298,7 +298,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     _index(docs, words, bands).write.parquet(folder)
     sets = spark.read.parquet(folder)
 
-    entries = sets.where("segments is not null").select("key", "size", "sketch", F.explode("segments").alias("segment"))
+    # Tasks that met the same set have each indexed it; one of these rows is enough.
+    indexed = sets.where("segments is not null")
+    repeated = indexed.groupBy("key").agg(F.count("*").alias("times"), F.min("doc_id").alias("chosen")).where("times > 1")
+    indexed = indexed.join(broadcast_if_small(repeated.checkpoint(), SMALL_TABLE), "key", "left")
+    indexed = indexed.where("times is null or doc_id <=> chosen")
+    entries = indexed.select("key", "size", "sketch", F.explode("segments").alias("segment"))
     shared = entries.groupBy("segment").agg(F.count("*").alias("sets")).where("sets > 1").checkpoint()
     buckets = in_cells(entries.join(broadcast_if_small(shared, SMALL_TABLE), "segment"), "segment", "sets", "key", BLOCK)
     buckets = buckets.select("segment", "cell", "key", "size", "sketch").repartition("segment", "cell")
