@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ballotlens.functions.text import clean_field, is_present, normalize_county, whole_number
 
 
-def clean_history(history: DataFrame) -> DataFrame:
-    """Vote history to ``(election_lbl, ncid, county_desc)``.
+def clean_history(history: DataFrame, *also: str) -> DataFrame:
+    """Vote history to ``(election_lbl, ncid, county_desc)`` and the columns ``also``, unchanged.
 
     Keeps every row whose cleaned label and voter id are present (not NULL,
     not blank, not their own column name).  Repeats are kept and labels keep
@@ -26,6 +26,7 @@ def clean_history(history: DataFrame) -> DataFrame:
         clean_field("election_lbl").alias("election_lbl"),
         clean_field("ncid").alias("ncid"),
         normalize_county("county_desc").alias("county_desc"),
+        *also,
     ).where(is_present(F.col("election_lbl"), "election_lbl") & is_present(F.col("ncid"), "ncid"))
 
 

@@ -19,6 +19,7 @@ from ballotlens.functions.dates import date_to_label
 from ballotlens.operators import cube as cube_ops
 from ballotlens.operators import facets, quality, slices
 from ballotlens.operators.cleaning import clean_history, clean_registry, clean_stats
+from ballotlens.operators.map_report import map_report
 from ballotlens.operators.ordering import with_position
 from ballotlens.plans import jobs
 from ballotlens.plans.build import (
@@ -405,37 +406,9 @@ def county_map_report(
 ) -> DataFrame:
     """The table behind the county map: every feature with its county's
     figures (NULL when the county has no data), the slice's bounds and its
-    statewide total.
-
-    The bounds and the total are one row for the whole slice.  That row is
-    appended to the feature rows and spread to them with a window over the
-    report, which has one row per map feature; no row is paired with another.
-    """
-    tables = open_tables(spark, folder)
+    statewide total."""
     counties = _slice_counties(spark, folder, election_date, published, filters)
-    scaled = slices.with_scale(counties, ("election_date",))
-    summary = slices.slice_summary(scaled)
-    features = county_features(tables.county_shapes)
-    figures = scaled.select("county_desc", "registered", "voted", "turnout", "scaled")
-    report = features.join(figures, F.upper(features["county_name"]) == figures["county_desc"], "left")
-    slice_cols = {"lo": "double", "hi": "double", "total_registered": "long", "total_voted": "long",
-                  "total_turnout": "double"}
-    feature_rows = report.select(
-        "feature_id", "county_name", "registered", "voted", "turnout", "scaled",
-        *[F.lit(None).cast(t).alias(c) for c, t in slice_cols.items()],
-    )
-    summary_row = summary.select(
-        *[F.lit(None).cast(t).alias(c) for c, t in feature_rows.dtypes[:6]],
-        F.col("lo"), F.col("hi"),
-        F.col("registered").alias("total_registered"),
-        F.col("voted").alias("total_voted"),
-        F.col("turnout").alias("total_turnout"),
-    )
-    whole = Window.partitionBy(F.lit(election_date))
-    spread = feature_rows.unionByName(summary_row).select(
-        *feature_rows.columns[:6], *[F.max(c).over(whole).alias(c) for c in slice_cols]
-    )
-    return spread.where(F.col("feature_id").isNotNull())
+    return map_report(county_features(open_tables(spark, folder).county_shapes), counties, ("feature_id",))
 
 
 def county_turnout_by_election(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from ballotlens.sources.extract_lines import (
     scan_registry_lines,
     scan_stats_lines,
 )
-from ballotlens.sources.features import county_features, read_geojson_features
+from ballotlens.sources.features import county_features, map_features, read_map_documents
 from ballotlens.sources.listing import NoStatsFilesError, discover_elections, election_from_label, list_folder
 from ballotlens.sources.tables import Tables, open_tables
 
@@ -18,9 +18,10 @@ __all__ = [
     "discover_elections",
     "election_from_label",
     "list_folder",
+    "map_features",
     "open_tables",
     "read_csv_text",
-    "read_geojson_features",
+    "read_map_documents",
     "read_text_lines",
     "read_turnout_csv",
     "scan_history_lines",

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def county_features(shapes: DataFrame) -> DataFrame:
@@ -26,44 +25,35 @@ def county_features(shapes: DataFrame) -> DataFrame:
     )
 
 
-GEOJSON_SCHEMA = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField(
-            "features",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("type", T.StringType()),
-                        T.StructField("properties", T.StructType([T.StructField("County", T.StringType())])),
-                        T.StructField(
-                            "geometry",
-                            T.StructType(
-                                [
-                                    T.StructField("type", T.StringType()),
-                                    # Polygon and MultiPolygon nest differently, so the
-                                    # coordinates stay as JSON text.
-                                    T.StructField("coordinates", T.StringType()),
-                                ]
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        ),
-    ]
+# Polygon and MultiPolygon nest differently, so coordinates stay as JSON text.
+GEOJSON_SCHEMA = (
+    "features array<struct<properties: struct<County: string>, geometry: struct<type: string, coordinates: string>>>"
 )
 
 
-def read_geojson_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read GeoJSON ``FeatureCollection`` documents into the feature table.
+def read_map_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Map files below ``path`` as ``(doc_id, file_name, document)``, one row per file."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("doc_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("document"),
+    )
+
+
+def map_features(documents: DataFrame) -> DataFrame:
+    """Features of GeoJSON ``FeatureCollection`` documents, one row each.
 
-    Each file is one JSON document; its features are exploded to rows.  The
-    feature id is the position within the collection.
+    ``documents`` has ``doc_id, file_name, document``.  ``feature_no`` is the
+    feature's place in its document, from 0.  A missing name or geometry is NULL;
+    a document that is not valid JSON fails the job.
     """
-    doc = spark.read.schema(GEOJSON_SCHEMA).json(path, multiLine=True)
-    return doc.select(F.posexplode("features").alias("pos", "feature")).select(
-        F.col("pos").cast("long").alias("feature_id"),
+    invalid = F.raise_error(F.concat(F.lit("not a JSON document: "), F.coalesce("file_name", F.lit("unnamed"))))
+    collection = F.coalesce(F.from_json("document", GEOJSON_SCHEMA, {"mode": "FAILFAST"}), invalid)
+    features = documents.select("doc_id", "file_name", F.posexplode(collection["features"]).alias("feature_no", "feature"))
+    return features.select(
+        "doc_id",
+        "feature_no",
+        "file_name",
         F.col("feature.properties.County").alias("county_name"),
         F.col("feature.geometry.type").alias("geometry_type"),
         F.col("feature.geometry.coordinates").alias("geometry"),
