@@ -56,14 +56,14 @@ def unique_labels(code_labels: DataFrame) -> DataFrame:
     return broadcast_if_small(code_labels.groupBy("dimension", "code").agg(F.min("label").alias("label")))
 
 
-def facet_choices(facets: DataFrame, code_labels: DataFrame) -> DataFrame:
+def facet_choices(turnout: DataFrame, code_labels: DataFrame) -> DataFrame:
     """Filter menus: each facet value with its display name, plus ``All`` at
-    position 0 for every election and dimension."""
+    position 0 for every election and dimension, also one without any code."""
     dim_name = F.create_map(*[x for d in DIMS for x in (F.lit(d), F.lit(LABEL_DIMENSION[d]))])
     labels = unique_labels(code_labels).select(
         F.col("dimension").alias("label_dimension"), F.col("code"), F.col("label")
     )
-    named = facets.withColumn("label_dimension", dim_name[F.col("dimension")])
+    named = facet_values(turnout).withColumn("label_dimension", dim_name[F.col("dimension")])
     labelled = named.join(
         labels,
         (named["label_dimension"] == labels["label_dimension"]) & (named["value"] == labels["code"]),
@@ -76,7 +76,7 @@ def facet_choices(facets: DataFrame, code_labels: DataFrame) -> DataFrame:
         F.coalesce(labels["label"], named["value"]).alias("label"),
     )
     everything = (
-        facets.select("election_date")
+        turnout.select("election_date")
         .distinct()
         .select("election_date", F.explode(F.array(*[F.lit(d) for d in DIMS])).alias("dimension"))
         .select(

@@ -340,7 +340,7 @@ def facet_values(spark: SparkSession, folder: str) -> DataFrame:
 def facet_choices_with_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Filter menus per election: ``All`` first, then each code with its display name."""
     tables = open_tables(spark, folder)
-    return facets.facet_choices(facets.facet_values(_turnout(spark, folder)), tables.code_labels)
+    return facets.facet_choices(_turnout(spark, folder), tables.code_labels)
 
 
 def turnout_with_labels(spark: SparkSession, folder: str) -> DataFrame:

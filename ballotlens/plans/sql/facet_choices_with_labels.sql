@@ -19,4 +19,4 @@ FROM facets f JOIN dim_names d ON f.dimension = d.dimension
 LEFT JOIN labels l ON l.dimension = d.label_dimension AND l.code = f.value
 UNION ALL
 SELECT e.election_date, d.dimension, 'All', 0, 'All'
-FROM (SELECT DISTINCT election_date FROM facets) e CROSS JOIN dim_names d
+FROM (SELECT DISTINCT election_date FROM turnout) e CROSS JOIN dim_names d
