@@ -26,6 +26,8 @@ _TAG = re.compile(
 )
 _CLASS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+# A slash ends an svg tag at once, unless it belongs to a value without quotes.
+_SELF_CLOSED = re.compile(r"""(?!.*=\s*[^\s"'=]+/\Z).*/\Z""", re.DOTALL).match
 # Elements whose content is text for the browser, not for readers.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 # Elements that never hold the main text.
@@ -98,7 +100,7 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
             in_link = True
         elif name == "br":
             add(" ")
-        elif name in RAW:
+        elif name in RAW and not (name == "svg" and _SELF_CLOSED(tag[3])):
             close = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
         elif name in BLOCKS:
