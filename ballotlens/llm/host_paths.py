@@ -31,7 +31,7 @@ _SELF_CLOSED = re.compile(r"""(?!.*=\s*[^\s"'=]+/\Z).*/\Z""", re.DOTALL).match
 # Elements whose content is text for the browser, not for readers.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 # Elements that never hold the main text.
-ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
+ASIDE = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select", "head"}
 # Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -39,9 +39,16 @@ ASIDE_WORDS = re.compile(
     r"disqus|replies|respond|login|search|pagination|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Marks of parts that may well be longer than the main text.
+TALK_WORDS = re.compile(r"(?:^|[\s_-])(?:cookies?|consent|comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+# Names like "has-sidebar" and "comments-open" tell the state of a page, not what a part of it is.
+STATE_WORDS = re.compile(r"(?:^|[_-])(?:has|no|with|without|open|closed|enabled|disabled|allowed)(?:$|[_-])", re.IGNORECASE)
+# Shares of the page's running text from which on a marked part counts as main text after all,
+# for parts about comments or consent, parts named by a mark alone, and others.
+ALL, NEARLY_ALL, HALF = 1.0, 0.95, 0.5
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "td", "center"}
 BLOCKS = CONTAINERS | ASIDE | {
-    "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "th",
+    "form", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "th",
     "blockquote", "pre", "figure", "figcaption", "address", "hr", "fieldset", "details", "summary", "caption",
 }
 # A start of one of these ends an open element of the same set.
@@ -50,14 +57,66 @@ VOID = {"hr"}
 ROOT = ""
 
 
+def share_needed(names: Iterable[str]) -> float:
+    """Share of the running text that a part with these classes, id and role must hold to be main text; 0 if unmarked."""
+    need = 0.0
+    for name in " ".join(names).split():
+        if ASIDE_WORDS.search(name) and not STATE_WORDS.search(name):
+            need = max(need, ALL if TALK_WORDS.search(name) else NEARLY_ALL if ASIDE_WORDS.fullmatch(name) else HALF)
+    return need
+
+
+def without_asides(
+    blocks: list[tuple[str, str, int]], parts: list[tuple[int, ...]], needs: list[float], articles: list[tuple[int, ...]]
+) -> list[tuple[str, str, int]]:
+    """``blocks`` outside marked parts, and inside those that hold the main text in spite of their mark.
+
+    ``parts`` has for each block the marked parts and articles around it, from the outermost
+    in, as places in ``needs``; ``articles`` has the same for each article, which comes last.
+    """
+    worth = [max(0, len(text) - 2 * linked) for _, text, linked in blocks]
+    needs = list(needs)
+    level = lambda around: max((needs[i] for i in around), default=0.0)
+    # The longest article that isn't a comment is the page's own if it outweighs all unmarked text.
+    held, outside = [0] * len(needs), 0
+    for around, n in zip(parts, worth):
+        outside += 0 if level(around) else n
+        for i in reversed(around):
+            held[i] += n
+            if needs[i]:
+                break
+    own = max((around for around in articles if level(around) < ALL), key=lambda around: held[around[-1]], default=())
+    if own and held[own[-1]] > outside:
+        for i in own:
+            needs[i] = 0.0
+    for need in (ALL, NEARLY_ALL, HALF):
+        held, total = [0] * len(needs), 0
+        for around, n in zip(parts, worth):
+            if level(around) <= need:
+                total += n
+                for i in around:
+                    held[i] += n
+        needs = [0.0 if was == need and n and n >= need * total else was for was, n in zip(needs, held)]
+    levels = [level(around) for around in parts]
+    # Main text that is cut into many marked parts has none outside them.
+    least = min((found for found, n in zip(levels, worth) if n), default=0.0)
+    return [block for block, found in zip(blocks, levels) if found <= least]
+
+
 def read_blocks(page: str) -> list[tuple[str, str, int]]:
     """Text blocks of a page in order: ``(path of containers, text, characters in links)``.
 
     Menus, notices, comments, scripts and other parts beside the text are left out.
-    Character references are decoded and runs of white space become one space.
+    A class, id or role only hints at such a part: one that holds most of the running
+    text, the main element or the page's article stays.  Character references are
+    decoded and runs of white space become one space.
     """
     blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = [(ROOT, ROOT, False)]  # tag, path, beside the text
+    parts: list[tuple[int, ...]] = []
+    needs: list[float] = []
+    articles: list[tuple[int, ...]] = []
+    # Tag, path, whether beside the text for certain, and the marked parts and articles around.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [(ROOT, ROOT, False, ())]
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -67,6 +126,7 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
                 blocks.append((stack[-1][1], text, linked))
+                parts.append(stack[-1][3])
             pieces.clear()
         linked = 0
 
@@ -115,10 +175,19 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
                 if name in CONTAINERS:
                     classes = ".".join(sorted(_DIGITS.sub("0", marks.get("class", "")).lower().split()))
                     path += f"/{name}.{classes}" if classes else f"/{name}"
-                labelled = name not in ("html", "body") and any(ASIDE_WORDS.search(v) for v in marks.values())
-                stack.append((name, path, parent[2] or name in ASIDE or labelled))
+                around = parent[3]
+                need = 0.0 if name in ("html", "body", "main") else max(share_needed(marks.values()), HALF * (name == "form"))
+                if name == "main":
+                    for i in around:
+                        needs[i] = 0.0
+                elif need or (name == "article" and around):
+                    around = (*around, len(needs))
+                    needs.append(need)
+                    if name == "article":
+                        articles.append(around)
+                stack.append((name, path, parent[2] or name in ASIDE, around))
     end_block()
-    return blocks
+    return without_asides(blocks, parts, needs, articles) if any(needs) else blocks
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:

@@ -1,9 +1,28 @@
 """Where the main text of a page begins and ends, on pages made up for these tests."""
 
+import pytest
+
 from ballotlens.llm.host_paths import read_blocks
 
+STORY = "".join(f"<p>Sentence {k} of a story that goes on for a while.</p>" for k in range(20))
+
 
 def test_text_goes_on_after_a_self_closed_icon():
     texts = lambda page: [block[1] for block in read_blocks(page)]
     assert texts('<p>One <svg class="i" href="?a=b"/>two</p><p>three</p>') == ["One two", "three"]
     assert texts("<p>One <svg><path d='M0'/><title>icon</title></svg>two</p>") == ["One two"]
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div>",
+    "<div class='no-sidebar'>{}</div><p>Printed in town.</p>",
+    "<article class='post comments-open'>{}</article>",
+    "<form action='/'><div class=page>{}<form class=search>Find</form></div></form>",
+    "<div class='widget-area'><main>{}</main></div>",
+    "<div class='widget'><form>{}</form></div>",
+    "<div class='social-news'><article>{}</article></div><div class='related-posts'><article>Another one.</article></div>",
+])
+def test_a_mark_does_not_discard_the_article(page):
+    asides = "<div id=comments>" + "<article class=comment-body>I read it twice, thanks.</article>" * 90 + "</div><div class=sidebar>About us.</div>"
+    texts = [block[1] for block in read_blocks(f"<html><body>{page.format(STORY)}{asides}</body></html>")]
+    assert [t for t in texts if t != "Printed in town."] == [f"Sentence {k} of a story that goes on for a while." for k in range(20)]
