@@ -4,7 +4,8 @@ Pages of one host share a template.  Each page scores its containers by how much
 running text they hold outside links; the container's path of tags and classes,
 with numbers generalised, gets the page's vote.  The path with the most votes of
 a host then tells where the main text of all its pages is, also on pages that
-alone would mislead.  A page without that path falls back on its own choice.
+alone would mislead.  A page that has little of its text there, because it is made
+by another template, falls back on its own choice.
 """
 
 from __future__ import annotations
@@ -54,6 +55,9 @@ BLOCKS = CONTAINERS | ASIDE | {
 # A start of one of these ends an open element of the same set.
 CLOSES_ITSELF = ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"})
 VOID = {"hr"}
+# Share of the text in a page's own choice that the host's path must hold to be used instead,
+# and characters from which on that choice can be an article at all.
+FAIR_SHARE, LEAST_ARTICLE = 0.25, 80
 ROOT = ""
 
 
@@ -190,20 +194,25 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
     return without_asides(blocks, parts, needs, articles) if any(needs) else blocks
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """Path of the container that reads most like an article, and its score.
-
-    Running text counts by its length, links against it.  An article or main element
-    is preferred, and a container gives way to one inside it that holds nearly all its text.
-    """
+def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
+    """Text in each container: running text by its length, links against it, and repeated blocks once."""
     scores: dict[str, float] = {}
+    seen: set[tuple[str, str]] = set()
     for path, text, linked in blocks:
         worth = len(text) - 2 * linked
-        while True:
+        while (path, text) not in seen:
+            seen.add((path, text))
             scores[path] = scores.get(path, 0.0) + worth
-            if not path:
-                break
             path = path.rpartition("/")[0]
+    return scores
+
+
+def best_container(scores: dict[str, float]) -> tuple[str, float]:
+    """Path of the container that reads most like an article, and its score.
+
+    An article or main element is preferred, and a container gives way to one inside
+    it that holds nearly all its text.
+    """
     if not scores:
         return ROOT, 0.0
     last = lambda path: re.split(r"[/.]", path.rpartition("/")[2] or " ")[0]
@@ -212,10 +221,19 @@ def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
     return best, max(0.0, rate(best))
 
 
-def text_under(blocks: list[tuple[str, str, int]], path: str) -> str | None:
-    """Blocks at or below ``path``, joined by line ends; None if there are none."""
-    found = [text for own, text, _ in blocks if own == path or own.startswith(f"{path}/")]
-    return "\n".join(found) if found else None
+def text_under(blocks: list[tuple[str, str, int]], path: str) -> str:
+    """Blocks at or below ``path``, joined by line ends."""
+    return "\n".join(text for own, text, _ in blocks if own == path or own.startswith(f"{path}/"))
+
+
+def main_text(page: str, voted: str | None) -> str:
+    """Main text of a page whose host votes for the container path ``voted``."""
+    blocks = read_blocks(page)
+    scores = container_scores(blocks)
+    own = best_container(scores)[0]
+    if voted in scores and (scores[voted] >= FAIR_SHARE * scores[own] or scores[own] < LEAST_ARTICLE):
+        return text_under(blocks, voted)
+    return text_under(blocks, own)
 
 
 def host_of(url: str) -> Column:
@@ -233,7 +251,7 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_by_size(batch, "html"):
-                best = [best_container(read_blocks(page or "")) for page in rows.column("html").to_pylist()]
+                best = [best_container(container_scores(read_blocks(page or ""))) for page in rows.column("html").to_pylist()]
                 columns = [rows.column("host"), pa.array([b[0] for b in best]), pa.array([b[1] for b in best], pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, ["host", "path", "score"])
 
@@ -258,11 +276,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_by_size(batch, "__html"):
-                texts = []
-                for content, path in zip(rows.column("__html").to_pylist(), rows.column("__path").to_pylist()):
-                    blocks = read_blocks(content or "")
-                    text = text_under(blocks, path) if path is not None else None
-                    texts.append(text if text is not None else text_under(blocks, best_container(blocks)[0]) or "")
+                pairs = zip(rows.column("__html").to_pylist(), rows.column("__path").to_pylist())
+                texts = [main_text(content or "", path) for content, path in pairs]
                 yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), pa.array(texts, pa.string())], [*names, "text"])
 
     return source.mapInArrow(extract, source.select(*names, F.lit("").alias("text")).schema)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ballotlens.llm.host_paths import read_blocks
+from ballotlens.llm.host_paths import extract_main_text, read_blocks
 
 STORY = "".join(f"<p>Sentence {k} of a story that goes on for a while.</p>" for k in range(20))
 
@@ -26,3 +26,11 @@ def test_a_mark_does_not_discard_the_article(page):
     asides = "<div id=comments>" + "<article class=comment-body>I read it twice, thanks.</article>" * 90 + "</div><div class=sidebar>About us.</div>"
     texts = [block[1] for block in read_blocks(f"<html><body>{page.format(STORY)}{asides}</body></html>")]
     assert [t for t in texts if t != "Printed in town."] == [f"Sentence {k} of a story that goes on for a while." for k in range(20)]
+
+
+def test_pages_of_another_template_keep_their_article(spark):
+    usual = f"<html><body><div class=post>{STORY}</div></body></html>"
+    other = f"<html><body><div class=post><p>Read on below.</p></div><div class=report>{STORY}</div></body></html>"
+    rows = [(k, address, usual if k % 5 else other) for k, address in enumerate(["http://a.example/"] * 10 + ["no address"] * 10)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 20 and all("Sentence 0 " in r.text and "Sentence 19 " in r.text for r in found)
