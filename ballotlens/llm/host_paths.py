@@ -59,6 +59,9 @@ VOID = {"hr"}
 # and characters from which on that choice can be an article at all.
 FAIR_SHARE, LEAST_ARTICLE = 0.25, 80
 ROOT = ""
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Path of containers, text, characters in links, and the element that the text stands in.
+Block = tuple[str, str, int, str]
 
 
 def share_needed(names: Iterable[str]) -> float:
@@ -71,14 +74,14 @@ def share_needed(names: Iterable[str]) -> float:
 
 
 def without_asides(
-    blocks: list[tuple[str, str, int]], parts: list[tuple[int, ...]], needs: list[float], articles: list[tuple[int, ...]]
-) -> list[tuple[str, str, int]]:
+    blocks: list[Block], parts: list[tuple[int, ...]], needs: list[float], articles: list[tuple[int, ...]]
+) -> list[Block]:
     """``blocks`` outside marked parts, and inside those that hold the main text in spite of their mark.
 
     ``parts`` has for each block the marked parts and articles around it, from the outermost
     in, as places in ``needs``; ``articles`` has the same for each article, which comes last.
     """
-    worth = [max(0, len(text) - 2 * linked) for _, text, linked in blocks]
+    worth = [max(0, len(text) - 2 * linked) for _, text, linked, _ in blocks]
     needs = list(needs)
     level = lambda around: max((needs[i] for i in around), default=0.0)
     # The longest article that isn't a comment is the page's own if it outweighs all unmarked text.
@@ -107,15 +110,15 @@ def without_asides(
     return [block for block, found in zip(blocks, levels) if found <= least]
 
 
-def read_blocks(page: str) -> list[tuple[str, str, int]]:
-    """Text blocks of a page in order: ``(path of containers, text, characters in links)``.
+def read_blocks(page: str) -> list[Block]:
+    """Text blocks of a page in order.
 
     Menus, notices, comments, scripts and other parts beside the text are left out.
     A class, id or role only hints at such a part: one that holds most of the running
     text, the main element or the page's article stays.  Character references are
     decoded and runs of white space become one space.
     """
-    blocks: list[tuple[str, str, int]] = []
+    blocks: list[Block] = []
     parts: list[tuple[int, ...]] = []
     needs: list[float] = []
     articles: list[tuple[int, ...]] = []
@@ -129,7 +132,7 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                blocks.append((stack[-1][1], text, linked))
+                blocks.append((stack[-1][1], text, linked, stack[-1][0]))
                 parts.append(stack[-1][3])
             pieces.clear()
         linked = 0
@@ -194,44 +197,79 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
     return without_asides(blocks, parts, needs, articles) if any(needs) else blocks
 
 
-def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
-    """Text in each container: running text by its length, links against it, and repeated blocks once."""
-    scores: dict[str, float] = {}
+def is_told(block: Block) -> bool:
+    """Whether a block is a heading or running text, and not a label, a date or a list of links."""
+    _, text, linked, element = block
+    worth = len(text) - 2 * linked
+    return worth > 0 and (element in HEADINGS or worth >= 40 or text.rstrip("\"'»”’)]")[-1:] in set(".!?:…。！？؟।"))
+
+
+def container_scores(blocks: list[Block]) -> dict[str, tuple[float, int]]:
+    """Text in each container, and how many of its blocks are headings or running text.
+
+    Running text counts by its length, links against it, and repeated blocks once.
+    """
+    scores: dict[str, tuple[float, int]] = {}
     seen: set[tuple[str, str]] = set()
-    for path, text, linked in blocks:
-        worth = len(text) - 2 * linked
+    for block in blocks:
+        path, text, linked, _ = block
+        worth, told = len(text) - 2 * linked, is_told(block)
         while (path, text) not in seen:
             seen.add((path, text))
-            scores[path] = scores.get(path, 0.0) + worth
+            score, count = scores.get(path, (0.0, 0))
+            scores[path] = score + worth, count + told
             path = path.rpartition("/")[0]
     return scores
 
 
-def best_container(scores: dict[str, float]) -> tuple[str, float]:
+def element_of(path: str) -> str:
+    """Name of the element that a container path ends in."""
+    return re.split(r"[/.]", path.rpartition("/")[2] or " ")[0]
+
+
+def best_container(scores: dict[str, tuple[float, int]]) -> tuple[str, float]:
     """Path of the container that reads most like an article, and its score.
 
-    An article or main element is preferred, and a container gives way to one inside
-    it that holds nearly all its text.
+    An article or main element is preferred.  A container gives way to one inside it that
+    holds nearly all its text, if no heading and no running text is left out.
     """
     if not scores:
         return ROOT, 0.0
-    last = lambda path: re.split(r"[/.]", path.rpartition("/")[2] or " ")[0]
-    rate = lambda path: scores[path] * (1.5 if last(path) in ("article", "main") else 1.0) * (1 + 0.02 * path.count("/"))
-    best = max(sorted(scores), key=rate)
+    rate = lambda path: scores[path][0] * (1.5 if element_of(path) in ("article", "main") else 1.0)
+    outer = max(sorted(scores), key=rate)
+    inside = [p for p in sorted(scores) if p == outer or (p.startswith(f"{outer}/") and scores[p][1] == scores[outer][1])]
+    best = max(inside, key=lambda path: rate(path) * (1 + 0.02 * path.count("/")))
     return best, max(0.0, rate(best))
 
 
-def text_under(blocks: list[tuple[str, str, int]], path: str) -> str:
-    """Blocks at or below ``path``, joined by line ends."""
-    return "\n".join(text for own, text, _ in blocks if own == path or own.startswith(f"{path}/"))
+def text_under(blocks: list[Block], path: str) -> str:
+    """Blocks at or below ``path``, joined by line ends, with the headline and text that stand right beside it.
+
+    Without a headline of its own, a container takes the last one before it in the
+    containers around it, with the running text that follows there.
+    """
+    held = [own == path or own.startswith(f"{path}/") for own, *_ in blocks]
+    if True not in held:
+        return ""
+    first, parent = held.index(True), path.rpartition("/")[0]
+    around = lambda own: path.startswith(f"{own}/")
+    headlines = [k for k in range(first) if blocks[k][3] == "h1" and around(blocks[k][0])]
+    start = headlines[-1] if headlines and not any(h and b[3] == "h1" for h, b in zip(held, blocks)) else first
+    within = parent != ROOT and element_of(parent) not in ("html", "body")
+    for k, block in enumerate(blocks):
+        beside = (start <= k < first and around(block[0])) or (within and block[0] == parent)
+        held[k] = held[k] or (beside and is_told(block))
+    return "\n".join(block[1] for block, h in zip(blocks, held) if h)
 
 
 def main_text(page: str, voted: str | None) -> str:
     """Main text of a page whose host votes for the container path ``voted``."""
     blocks = read_blocks(page)
     scores = container_scores(blocks)
+    if not scores:
+        return ""
     own = best_container(scores)[0]
-    if voted in scores and (scores[voted] >= FAIR_SHARE * scores[own] or scores[own] < LEAST_ARTICLE):
+    if voted in scores and (scores[voted][0] >= FAIR_SHARE * scores[own][0] or scores[own][0] < LEAST_ARTICLE):
         return text_under(blocks, voted)
     return text_under(blocks, own)
 

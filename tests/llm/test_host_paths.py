@@ -2,7 +2,7 @@
 
 import pytest
 
-from ballotlens.llm.host_paths import extract_main_text, read_blocks
+from ballotlens.llm.host_paths import extract_main_text, main_text, read_blocks
 
 STORY = "".join(f"<p>Sentence {k} of a story that goes on for a while.</p>" for k in range(20))
 
@@ -34,3 +34,16 @@ def test_pages_of_another_template_keep_their_article(spark):
     rows = [(k, address, usual if k % 5 else other) for k, address in enumerate(["http://a.example/"] * 10 + ["no address"] * 10)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert len(found) == 20 and all("Sentence 0 " in r.text and "Sentence 19 " in r.text for r in found)
+
+
+@pytest.mark.parametrize("page", [
+    "<div class=post><h1>Headline</h1><p>What it is about.</p><div class=body>{}</div></div>",
+    "<div class=post><div class=top><h1>Headline</h1><p>What it is about.</p></div><div class=body>{}</div></div>",
+    "<div class=post><h1>Headline</h1><p>What it is about.</p><ul><li><a href=/>Town, and all we wrote about it</a></ul><div class=body>{}</div></div>",
+    "<main><h1>Headline</h1><p>What it is about.</p><article>{}</article></main>",
+    "<h1>Headline</h1><p>What it is about.</p><article>{}</article>",
+])
+def test_headline_and_lead_stay_with_a_long_text(page):
+    story = "".join(f"<p>Sentence {k} of a story that goes on for a while.</p>" for k in range(400))
+    text = main_text(f"<html><body><ul><li><a href=/>Home</a></ul>{page.format(story)}</body></html>", None).split("\n")
+    assert text[:3] == ["Headline", "What it is about.", "Sentence 0 of a story that goes on for a while."] and len(text) == 402
