@@ -1,65 +1,90 @@
 """Even shards of documents that keep equal texts together.
 
-Documents with equal texts are linked.  All documents start on shards drawn by
-hash; then linked documents move, round by round, to the shard that holds most
-of their group, as far as that shard has room (balanced label propagation).
+Documents with equal texts form a group.  Groups that fill a good part of a shard
+are few; they are placed first, the largest first, each where it fits most
+tightly, and one that fits nowhere takes up as few shards as it can.  Smaller
+groups are then dealt to the room that is left, each to one shard as a whole.
 Documents without a partner go last and fill every shard to its exact quota, so
-row counts differ by one at most.  A group larger than a shard fills one shard
-after another.
+row counts differ by one at most.  A group that fits into a shard is cut only
+where too few single documents are left to even out the shards.
 
-Everything is DataFrame operations.  Only counts per shard reach the driver.
+Everything is DataFrame operations.  Only counts per shard and the sizes of the
+large groups, of which there is a fixed number per shard at most, reach the driver.
 """
 
 from __future__ import annotations
 
+import json
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.llm.positions import chunk_of, hash_share, running_total
+from ballotlens.operators.sizing import broadcast_if_small
 from ballotlens.sources.workspace import checkpoint_root
 
-ROUNDS = 5
+# A group with more than this part of a shard's rows is placed by itself.
+LARGE_PART = 16
+PLACES = "array<struct<group: bigint, shards: array<int>, ends: array<bigint>>>"
 
 
 def _by_shard(values: list[int], shard: Column) -> Column:
     return F.element_at(F.array(*(F.lit(v).cast("long") for v in values)), shard + 1)
 
 
-def _loads(placed: DataFrame, shards: int) -> list[int]:
-    counts = {row["shard"]: row["count"] for row in placed.groupBy("shard").count().collect()}
-    return [counts.get(s, 0) for s in range(shards)]
-
-
-def _move_towards_neighbours(linked: DataFrame, quota: list[int], turn: int) -> DataFrame:
-    """One round: linked documents move to the shard with room that holds more of
-    their group than their own does; where too many want to come, a share of them,
-    drawn by hash, is let in."""
-    shards = len(quota)
-    room = [max(0, q - load) for q, load in zip(quota, _loads(linked, shards))]
-    cells = linked.groupBy("group", "shard").agg(F.count("*").alias("here"))
-    open_to = F.when(_by_shard(room, F.col("shard")) * 100 >= _by_shard(quota, F.col("shard")), F.col("here"))
-    target = cells.groupBy("group").agg(
-        F.max(F.struct(open_to.alias("there"), F.xxhash64("group", "shard").alias("tie"), "shard")).alias("to")
-    )
-    wish = (
-        linked.join(cells, ["group", "shard"])
-        .join(target, "group")
-        .withColumn("wish", F.when(
-            (F.col("to.there") > F.col("here"))
-            | ((F.col("to.there") == F.col("here")) & (F.col("to.tie") > F.xxhash64("group", "shard"))),
-            F.col("to.shard"),
-        ))
-        .drop("here", "to")
-    )
-    asked = {row["wish"]: row["count"] for row in wish.where("wish is not null").groupBy("wish").count().collect()}
-    let_in = F.element_at(
-        F.array(*(F.lit(min(1.0, room[s] / asked[s]) if asked.get(s) else 0.0) for s in range(shards))), F.col("wish") + 1
-    )
-    moves = F.col("wish").isNotNull() & (hash_share("doc_id", F.lit(turn), F.lit("move")) < let_in)
-    return wish.withColumn("shard", F.when(moves, F.col("wish")).otherwise(F.col("shard"))).drop("wish")
-
+def pack(groups: list[tuple[int, int]], room: list[int]) -> list[dict]:
+    """Shards for each ``(group, members)``, and how many members lie in them up to each one's end.
 
-def shard_documents(docs: DataFrame, shards: int, rounds: int = ROUNDS, key: str = "doc_id", text: str = "text") -> DataFrame:
+    ``room`` has the free rows of every shard and shrinks by what is placed.
+    """
+    places = []
+    for group, left in sorted(groups, key=lambda g: (-g[1], g[0])):
+        shards, taken = [], []
+        while left:
+            fitting = [s for s, free in enumerate(room) if free >= left]
+            shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+            shards.append(shard)
+            taken.append(min(left, room[shard]))
+            room[shard] -= taken[-1]
+            left -= taken[-1]
+        places.append({"group": group, "shards": shards, "ends": list(accumulate(taken))})
+    return places
+
+
+def _place_groups(rows: DataFrame, groups: DataFrame, quota: list[int], total: int) -> tuple[DataFrame, list[int]]:
+    """Rows of the groups with more than one member, with their ``shard``, and the room left in each shard."""
+    pairs = lambda found: [(row["group"], row["members"]) for row in found.select("group", "members").collect()]
+    large = F.col("members") > max(1, min(quota) // LARGE_PART)
+    room = list(quota)
+    places = pack(pairs(groups.where(large)), room)
+
+    # Small groups lie end to end in one line, which is cut in proportion to the room of the shards.
+    small = groups.where(~large & (F.col("members") > 1))
+    small = small.withColumn("chunk", chunk_of(hash_share("group"), total))
+    small = running_total(small, [], "chunk", ["group"], "members", "start").checkpoint()
+    length = small.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
+    cuts = [length * filled // max(1, sum(room)) for filled in accumulate(room)]
+    small = small.withColumn("shard", sum((F.col("start") >= F.lit(cut)).cast("int") for cut in cuts))
+    whole = F.col("start") + F.col("members") <= _by_shard(cuts, F.col("shard"))
+    for row in small.where(whole).groupBy("shard").agg(F.sum("members").alias("rows")).collect():
+        room[row["shard"]] -= row["rows"]
+    places += pack(pairs(small.where(~whole)), room)
+
+    listed = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(places)), PLACES)))
+    found = rows.join(F.broadcast(listed), "group", "left")
+    dealt = found.where("shards is null").drop("shards", "ends")
+    dealt = dealt.join(broadcast_if_small(small.where(whole).select("group", "shard")), "group")
+    united = found.where("size(shards) = 1").withColumn("shard", F.col("shards")[0])
+    cut = found.where("size(shards) > 1").withColumn("one", F.lit(1).cast("long"))
+    cut = cut.withColumn("chunk", chunk_of(hash_share("doc_id", "group"), total))
+    cut = running_total(cut, ["group"], "chunk", ["doc_id"], "one", "place")
+    cut = cut.withColumn("shard", F.expr("shards[size(filter(ends, e -> e <= place))]"))
+    columns = [*rows.columns, "shard"]
+    return dealt.select(columns).unionByName(united.select(columns)).unionByName(cut.select(columns)), room
+
+
+def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Deal all rows of ``docs`` to shards 0 to ``shards`` - 1.
 
     Returns ``doc_id, size`` (bytes of the text and 8 for the key), ``text_crc32,
@@ -78,27 +103,21 @@ def shard_documents(docs: DataFrame, shards: int, rounds: int = ROUNDS, key: str
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
 
-    groups = rows.groupBy("group").agg(F.count("*").alias("members"))
-    linked = rows.join(groups.where("members > 1"), "group").drop("members")
-    linked = linked.withColumn("shard", F.floor(hash_share("doc_id", F.lit("start")) * shards).cast("int")).checkpoint()
-    for turn in range(rounds):
-        linked = _move_towards_neighbours(linked, quota, turn).checkpoint()
-
+    groups = rows.groupBy("group").agg(F.count("*").alias("members")).checkpoint()
+    linked, room = _place_groups(rows, groups, quota, total)
     one = F.lit(1).cast("long")
-    linked = linked.withColumn("one", one).withColumn("chunk", chunk_of(hash_share("doc_id", "group"), total))
+    linked = linked.checkpoint().withColumn("one", one).withColumn("chunk", chunk_of(hash_share("doc_id", "group"), total))
     linked = running_total(linked, ["shard"], "chunk", ["group", "doc_id"], "one", "slot")
-    fits = F.col("slot") < _by_shard(quota, F.col("shard"))
-    kept = [min(q, load) for q, load in zip(quota, _loads(linked, shards))]
-
-    single = rows.join(groups.where("members = 1"), "group").drop("members")
-    free = single.unionByName(linked.where(~fits).select(single.columns))
-    free = free.withColumn("one", one).withColumn("chunk", chunk_of(hash_share("doc_id", "group"), total))
-    free = running_total(free, [], "chunk", ["group", "doc_id"], "one", "place")
-    starts = [sum(quota[:s]) - sum(kept[:s]) for s in range(shards)]
-    ends = [start + q - k for start, q, k in zip(starts, quota, kept)]
+
+    single = rows.join(groups.where("members > 1"), "group", "left_anti")
+    single = single.withColumn("one", one).withColumn("chunk", chunk_of(hash_share("doc_id", "group"), total))
+    single = running_total(single, [], "chunk", ["group", "doc_id"], "one", "place")
+    ends = list(accumulate(room))
     shard = sum((F.col("place") >= F.lit(end)).cast("int") for end in ends)
-    free = free.withColumn("shard", shard).withColumn(
-        "slot", F.col("place") - _by_shard(starts, F.col("shard")) + _by_shard(kept, F.col("shard"))
+    first = [end - free for end, free in zip(ends, room)]
+    filled = [q - free for q, free in zip(quota, room)]
+    single = single.withColumn("shard", shard).withColumn(
+        "slot", F.col("place") - _by_shard(first, F.col("shard")) + _by_shard(filled, F.col("shard"))
     )
     columns = ["doc_id", "size", "text_crc32", "shard", "slot"]
-    return linked.where(fits).select(columns).unionByName(free.select(columns))
+    return linked.select(columns).unionByName(single.select(columns))

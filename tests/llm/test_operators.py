@@ -111,6 +111,21 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert shard_documents(documents(spark, texts).limit(0), 7).count() == 0
 
 
+@pytest.mark.parametrize("singles", [1000, 0])
+def test_a_large_group_takes_its_share_of_shards_and_tears_no_other(spark, singles):
+    texts = ["large group"] * 800 + [f"pair {k // 2}" for k in range(600)] + [f"text {k}" for k in range(singles)]
+    rows = shard_documents(documents(spark, texts), 24).collect()
+    held = [[r.slot for r in rows if r.shard == s] for s in range(24)]
+    assert len(rows) == len(texts) and all(sorted(slots) == list(range(len(slots))) for slots in held)
+    assert max(map(len, held)) - min(map(len, held)) <= 1
+    shards = {}
+    for row in rows:
+        shards.setdefault(texts[row.doc_id], set()).add(row.shard)
+    assert len(shards["large group"]) == -(-800 // (len(texts) // 24))
+    torn = sum(len(found) > 1 for text, found in shards.items() if text.startswith("pair"))
+    assert torn <= (0 if singles else 12)
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
 def test_similar_documents_equal_brute_force(spark, words, percent):
     draw = random.Random(words)
