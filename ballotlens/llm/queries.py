@@ -6,17 +6,23 @@ holds ``documents, labels, embeddings`` and ``pages`` as Parquet.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.llm import bpe, toxicity
 from ballotlens.llm.cap_filters import near_duplicate_vectors
+from ballotlens.llm.centroids import cluster_vectors
 from ballotlens.llm.host_paths import extract_main_text
 from ballotlens.llm.jaccard import similar_documents
 from ballotlens.llm.mixture import mix_sources
+from ballotlens.llm.part_codes import encode_parts
+from ballotlens.llm.passages import remove_repeated_passages
 from ballotlens.llm.sharding import shard_documents
+from ballotlens.operators.sizing import broadcast_if_small
 from ballotlens.sources.tables import open_tables
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -26,6 +32,7 @@ SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MIX_PASSES = 2
+DIMENSIONS = 64
 
 
 def rank_file() -> str:
@@ -92,3 +99,37 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     texts = extract_main_text(open_tables(spark, folder).read("pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _digest(components: np.ndarray) -> str:
+    """SHA-256 of whole numbers, written in decimal and joined by commas."""
+    return hashlib.sha256(",".join(map(str, components.ravel().tolist())).encode()).hexdigest()
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in forty clusters, with how tight each cluster and the whole are."""
+    vectors = open_tables(spark, folder).read("embeddings")
+    draw = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    assigned, centroids = cluster_vectors(vectors, clusters=40, rounds=5, steps=256, length=DIMENSIONS, first=draw)
+    assigned = assigned.checkpoint()
+    spread = {row["cluster"]: row["distance"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("distance")).collect()}
+    clusters = [(k, spread.get(k, 0), sum(spread.values()), _digest(centroid)) for k, centroid in enumerate(centroids)]
+    described = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(described), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as eight entry numbers each, with the error that this costs, also by label."""
+    vectors = open_tables(spark, folder).read("embeddings")
+    coded, books = encode_parts(vectors, parts=8, entries=16, rounds=6, steps=4096, length=DIMENSIONS)
+    coded = coded.checkpoint()
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    code = F.array_join(F.transform("codes", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    joined = coded.join(broadcast_if_small(errors), F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", code.alias("code"), "error", "label_error", F.lit(_digest(books)).alias("codebooks_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones hold."""
+    cut = remove_repeated_passages(open_tables(spark, folder).read("documents"), length=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
