@@ -127,15 +127,19 @@ def _committed_files(spark: SparkSession, folder: str) -> DataFrame | None:
         raise
 
 
-UPTO = "upto"
+def _newest_logged_batch(spark: SparkSession, log_dir: str) -> int | None:
+    """Largest batch number among the log's committed files."""
+    files = _committed_files(spark, log_dir)
+    return None if files is None else files.agg(F.max(F.col(BATCH).cast("long"))).first()[0]
 
 
-def _max_partition_value(spark: SparkSession, folder: str, column: str) -> int | None:
-    """Largest value of a numeric partition column among committed files."""
-    files = _committed_files(spark, folder)
-    if files is None:
-        return None
-    return files.agg(F.max(F.col(column).cast("long")).alias("m")).first()["m"]
+def _newest_snapshot(spark: SparkSession, snapshot_dir: str) -> tuple[int, str] | None:
+    """Last batch in the newest complete snapshot, and the snapshot's path.
+
+    A compaction that was stopped has left no completion mark and counts for nothing.
+    """
+    name = newest_complete(spark, snapshot_dir)
+    return None if name is None else (int(name[:12]), f"{snapshot_dir}/{name}")
 
 
 def _dedupe_rows(spark: SparkSession, table_dir: str, snapshot_dir: str | None, upto: int | None = None) -> DataFrame:
@@ -145,13 +149,12 @@ def _dedupe_rows(spark: SparkSession, table_dir: str, snapshot_dir: str | None,
     log = spark.read.schema(VOTER_LOG_SCHEMA).parquet(table_dir)
     if upto is not None:
         log = log.where(F.col(BATCH) <= upto)
-    snapshot = _max_partition_value(spark, snapshot_dir, UPTO) if snapshot_dir else None
+    snapshot = _newest_snapshot(spark, snapshot_dir) if snapshot_dir else None
     if snapshot is None:
         return log.select(*cols)
-    base = spark.read.schema("ncid string, voted_county_desc string, election_date string").parquet(
-        f"{snapshot_dir}/{UPTO}={snapshot}"
-    )
-    return log.where(F.col(BATCH) > snapshot).select(*cols).unionByName(base.select(*cols))
+    covered, path = snapshot
+    base = spark.read.schema("ncid string, voted_county_desc string, election_date string").parquet(path)
+    return log.where(F.col(BATCH) > covered).select(*cols).unionByName(base.select(*cols))
 
 
 def read_dedupe_table(spark: SparkSession, table_dir: str, snapshot_dir: str | None = None) -> DataFrame:
@@ -167,21 +170,23 @@ def read_dedupe_table(spark: SparkSession, table_dir: str, snapshot_dir: str | N
 def compact_dedupe_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> str | None:
     """Fold the log into a snapshot so reads stop growing with the batches.
 
-    The snapshot ``upto=<b>`` holds the current table through batch ``b``, the
+    A snapshot holds the current table through the batch in its name, the
     one before the newest batch logged when compaction starts; that newest batch
     may still be writing or be replayed, so it and later ones keep coming from
-    the log.  Nothing is deleted: old log batches and snapshots stay until an
+    the log.  Each attempt writes a folder of its own, and readers take only those
+    that were completed, so a stopped compaction changes nothing and can be run
+    again.  Nothing is deleted: old log batches and snapshots stay until an
     operator's retention removes them.  Returns the snapshot path, or None when
     there is nothing new to fold.
     """
-    newest = _max_partition_value(spark, table_dir, BATCH)
-    previous = _max_partition_value(spark, snapshot_dir, UPTO)
+    newest = _newest_logged_batch(spark, table_dir)
+    previous = _newest_snapshot(spark, snapshot_dir)
     latest = None if newest is None else newest - 1
-    if latest is None or latest < 0 or (previous is not None and previous >= latest):
+    if latest is None or latest < 0 or (previous is not None and previous[0] >= latest):
         return None
     rows = _dedupe_rows(spark, table_dir, snapshot_dir, upto=latest)
     current = rows.groupBy("election_date", "ncid").agg(F.min("voted_county_desc").alias("voted_county_desc"))
-    path = f"{snapshot_dir}/{UPTO}={latest}"
+    path = f"{snapshot_dir}/{_marker(latest, new_attempt_id())}"
     current.write.mode("errorifexists").partitionBy("election_date").parquet(path)
     return path
 
@@ -361,17 +366,22 @@ class TurnoutUpsert:
             touched = [row["election_date"] for row in self.registered.select("election_date").distinct().collect()]
             base = _initial_turnout(self.registered)
         else:
-            touched = sorted(r[0] for r in changes.where(~F.col("seen")).select("election_date").distinct().collect())
+            gained = {r[0] for r in changes.where(~F.col("seen")).select("election_date").distinct().collect()}
+            prev = [v for v in existing if v[0] in gained]
+            fresh = gained - {v[0] for v in prev}
+            if fresh:
+                # Votes for an election without registrations make no turnout rows.
+                listed = self.registered.where(F.col("election_date").isin(*fresh)).select("election_date").distinct()
+                fresh = {row["election_date"] for row in listed.collect()}
+            touched = sorted({v[0] for v in prev} | fresh)
             if not touched:
                 base = None
             else:
-                prev = [v for v in existing if v[0] in touched]
-                fresh = [e for e in touched if e not in {v[0] for v in prev}]
                 parts = []
                 if prev:
                     parts.append(_read_election_versions(spark, self.tables.turnout, prev))
                 if fresh:
-                    parts.append(_initial_turnout(self.registered).where(F.col("election_date").isin(fresh)))
+                    parts.append(_initial_turnout(self.registered).where(F.col("election_date").isin(*fresh)))
                 base = reduce(DataFrame.unionByName, parts)
         if base is not None:
             voted = F.col("voted_count") + F.coalesce(F.col("delta"), F.lit(0).cast("long"))

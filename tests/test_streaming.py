@@ -165,3 +165,45 @@ def test_upsert_ignores_incomplete_batches_and_counts_new_elections(spark, folde
         tuple(r) for r in q.turnout_all_elections(spark, folder).collect()}
     assert {tuple(r) for r in read_upsert_qa(spark, where).collect()} == {
         tuple(r) for r in q.qa_summary_all_elections(spark, folder).collect()}
+
+
+def test_votes_without_registrations_in_a_later_batch(spark):
+    """The file of 2023 is listed but empty: its votes count in the quality table and make no turnout rows."""
+    f23 = "voter_stats_20231107.txt"
+    votes = [[("11/05/2024", "B1", "ASH"), ("11/07/2023", "B1", "ASH")], [("11/07/2023", "B2", "ASH")], [("11/05/2024", "B2", "ASH")]]
+    path = write_tables(
+        spark, history=[row for step in votes for row in history_rows(step)],
+        registry=registry_rows([(n, "ASH", "DEM", "W", "NL", "F", "1990") for n in ("B1", "B2")]),
+        stats=stats_rows([(F24, "ASH", "11/05/2024", "voter", "DEM", "W", "NL", "F", "Age 26 - 40", "5")]),
+        stats_files=[f23, F24],
+    )
+    root, landing, schema = _setup(spark, path)
+    tables, upsert = open_tables(spark, path), UpsertTables(f"{root}/tables")
+    elections = discover_elections(tables.stats_files)
+    registered = registered_buckets(select_stats(clean_stats(tables.voter_stats), elections))
+    for step, rows in enumerate(votes):
+        land(spark, landing, step, rows)
+        stream = read_history_stream(spark, landing, schema)
+        run_turnout_upsert(stream, registered, clean_registry(tables.voter_registry), elections, upsert,
+                           f"{root}/checkpoint").awaitTermination()
+        assert {(r.election_date, r.voted_count) for r in read_upsert_turnout(spark, upsert).collect()} == {("2024-11-05", 1 + step // 2)}
+    assert {tuple(r) for r in read_upsert_qa(spark, upsert).collect()} == {
+        tuple(r) for r in q.qa_summary_all_elections(spark, path).collect()}
+
+
+def test_stopped_compaction_loses_no_voter(spark):
+    """A compaction that ended while it moved its files left a part of them and no completion mark."""
+    from ballotlens.streaming.history_stream import _append_changes
+
+    root = tempfile.mkdtemp(prefix="stopped-")
+    voter_rows = lambda ids: spark.createDataFrame([("2024-11-05", f"C{i}", "ASH") for i in ids], "election_date string, ncid string, voted_county_desc string")
+    for batch in range(3):
+        _append_changes(f"{root}/log")(voter_rows(range(10 * batch, 10 * batch + 10)), batch)
+    voters = lambda: {r.ncid for r in read_dedupe_table(spark, f"{root}/log", f"{root}/snapshots").collect()}
+    everyone = {f"C{i}" for i in range(30)}
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    voter_rows([1]).write.options(**unmarked).partitionBy("election_date").parquet(f"{root}/snapshots/000000000001t0")
+    assert voters() == everyone
+    path = compact_dedupe_table(spark, f"{root}/log", f"{root}/snapshots")
+    assert path is not None and voters() == everyone
+    assert spark.read.parquet(path).count() == 20
