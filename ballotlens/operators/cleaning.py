@@ -9,13 +9,13 @@ names and are removed by the key filters below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.functions.text import clean_field, is_present, normalize_county, whole_number
 
 
-def clean_history(history: DataFrame, *also: str) -> DataFrame:
+def clean_history(history: DataFrame, *also: Column | str) -> DataFrame:
     """Vote history to ``(election_lbl, ncid, county_desc)`` and the columns ``also``, unchanged.
 
     Keeps every row whose cleaned label and voter id are present (not NULL,
@@ -30,8 +30,8 @@ def clean_history(history: DataFrame, *also: str) -> DataFrame:
     ).where(is_present(F.col("election_lbl"), "election_lbl") & is_present(F.col("ncid"), "ncid"))
 
 
-def clean_registry(registry: DataFrame) -> DataFrame:
-    """Registry snapshot to the seven attributes the turnout build joins on.
+def clean_registry(registry: DataFrame, *also: Column | str, sex: str = "gender_code") -> DataFrame:
+    """Registry snapshot to the seven attributes the turnout build joins on, and the columns ``also``.
 
     Not deduplicated: a voter id listed twice keeps both rows.  Codes keep
     their case; the birth year stays text.
@@ -42,8 +42,9 @@ def clean_registry(registry: DataFrame) -> DataFrame:
         clean_field("party_cd").alias("party_cd"),
         clean_field("race_code").alias("race_code"),
         clean_field("ethnic_code").alias("ethnic_code"),
-        clean_field("gender_code").alias("sex_code"),
+        clean_field(sex).alias("sex_code"),
         clean_field("birth_year").alias("birth_year"),
+        *also,
     ).where(is_present(F.col("ncid"), "ncid"))
 
 

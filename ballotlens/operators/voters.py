@@ -73,9 +73,9 @@ def enrich_votes(deduped: DataFrame, registry: DataFrame) -> DataFrame:
     return found.unionByName(missing)
 
 
-def matched_voters(enriched: DataFrame) -> DataFrame:
+def matched_voters(enriched: DataFrame, *also: str) -> DataFrame:
     """Voters with a registry county, placed in that county with an age band
-    for the election year."""
+    for the election year, and the columns ``also``."""
     return enriched.where(F.col("reg_county_desc").isNotNull()).select(
         F.col("election_date"),
         F.col("ncid"),
@@ -85,4 +85,5 @@ def matched_voters(enriched: DataFrame) -> DataFrame:
         F.col("ethnic_code"),
         F.col("sex_code"),
         age_group(F.col("birth_year"), F.col("election_year")).alias("age_group"),
+        *also,
     )

@@ -110,19 +110,23 @@ def publish_all_elections(tables: Tables, out_dir: str, run_id: str | None = Non
     staged = stage_cleaned_inputs(tables, f"{out_dir}/staged", run_id)
     clean = {name: read_staged_version(spark, name, path) for name, path in staged.paths.items()}
     inputs = CleanInputs(clean["history"], clean["registry"], clean["stats"], elections)
-    out = Published(run_id, dict(staged.paths))
+    out = Published(run_id, staged.paths | write_build(inputs, spark, out_dir, run_id))
+    complete_run(spark, out_dir, run_id)
+    return out
+
+
+def write_build(inputs: CleanInputs, spark: SparkSession, out_dir: str, run_id: str) -> dict[str, str]:
+    """Write this run's turnout (Parquet, and one CSV in key order) and QA summary; returns their paths."""
     # The voter-registry join feeds both the turnout and the QA summary:
     # write it once so neither recomputes the dedupe and the join.
     build = with_written_votes(TurnoutBuild(inputs), spark, out_dir, run_id)
-    out.paths["enriched"] = run_path(f"{out_dir}/enriched", run_id)
-    out.paths["turnout"] = write_turnout(build.turnout, out_dir, run_id)
-    turnout = read_turnout(spark, out.paths["turnout"])
-    out.paths["turnout_csv"] = write_csv(turnout, run_path(f"{out_dir}/turnout_csv", run_id), order_by=KEY)
-    out.paths["qa_summary_csv"] = write_csv(
+    paths = {"enriched": run_path(f"{out_dir}/enriched", run_id), "turnout": write_turnout(build.turnout, out_dir, run_id)}
+    turnout = read_turnout(spark, paths["turnout"])
+    paths["turnout_csv"] = write_csv(turnout, run_path(f"{out_dir}/turnout_csv", run_id), order_by=KEY)
+    paths["qa_summary_csv"] = write_csv(
         build.qa, run_path(f"{out_dir}/qa_summary_csv", run_id), order_by=("election_date",), single_file=True
     )
-    complete_run(spark, out_dir, run_id)
-    return out
+    return paths
 
 
 def read_published_turnout(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from importlib import resources
 
 _PACKAGE = "ballotlens.plans.sql"
 CONTINUES = "-- continues "
-SHARED = ("common", "line_scans", "slice")
+SHARED = ("common", "line_scans", "slice", "archived_rolls", "precinct_places")
 
 
 def _read(name: str) -> str:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ballotlens.functions.dates import date_to_label
 from ballotlens.functions.measures import ratio
 from ballotlens.functions.text import clean_field, is_present, normalize_county
-from ballotlens.operators.cleaning import clean_history
+from ballotlens.operators.cleaning import clean_history, clean_registry
 from ballotlens.operators.slices import county_rollup
-from ballotlens.operators.voters import match_elections
+from ballotlens.operators.voters import match_elections, matched_voters
 from ballotlens.plans.build import CleanInputs, TurnoutBuild
 from ballotlens.schemas import DIMS
 from ballotlens.sources.listing import discover_elections
@@ -135,3 +135,48 @@ def history_arrival_curve(spark: SparkSession, folder: str) -> DataFrame:
     return days.withColumn("voters_so_far", F.sum("new_voters").over(election.orderBy("extract_date"))).withColumn(
         "share", ratio(F.col("voters_so_far"), F.sum("new_voters").over(election))
     )
+
+
+def precinct_turnout_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnout of every precinct for each value of each dimension that its registrations hold.
+
+    Votes count where the registry lists the voter, with the voter's own value; a NULL
+    value has registrations but no votes.
+    """
+    build = _build(spark, folder)
+    stats = build.selected_stats.select(
+        "election_date", "county_desc", F.col("precinct_abbrv").alias("precinct"), *DIMS, "total_voters"
+    )
+    split = ("dimension", "value")
+    registered = stats.unpivot([*PLACE, "total_voters"], list(DIMS), *split).groupBy(*PLACE, *split).agg(
+        F.sum("total_voters").cast("long").alias("registered")
+    )
+    homes = clean_registry(open_tables(spark, folder).voter_registry, clean_field("precinct_abbrv").alias("precinct"))
+    voters = matched_voters(build.deduped.join(homes, "ncid"), "precinct")
+    # Counted by all dimensions first, so that few rows are repeated for each of them.
+    votes = voters.groupBy(*PLACE, *DIMS).agg(F.count(F.lit(1)).alias("votes"))
+    votes = votes.unpivot([*PLACE, "votes"], list(DIMS), *split).groupBy(*PLACE, *split).agg(F.sum("votes").alias("votes"))
+    return (
+        registered.join(votes, [*PLACE, *split], "left")
+        .select(*PLACE, *split, "registered", F.coalesce("votes", F.lit(0)).cast("long").alias("voted"))
+        .withColumn("turnout", ratio(F.col("voted"), F.col("registered")))
+    )
+
+
+def voting_method_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """How the voters of each demographic group cast their votes, per election.
+
+    A voter with several records of one election counts once, under the first method in
+    binary order.
+    """
+    tables = open_tables(spark, folder)
+    history = clean_history(tables.vote_history, clean_field("voting_method").alias("voting_method"))
+    votes = match_elections(history, discover_elections(tables.stats_files)).groupBy("election_date", "election_year", "ncid").agg(
+        F.min("voting_method").alias("voting_method")
+    )
+    voters = matched_voters(votes.join(clean_registry(tables.voter_registry), "ncid"), "voting_method")
+    groups = voters.groupBy("election_date", *DIMS, "voting_method").agg(F.count(F.lit(1)).alias("people"))
+    by_value = ["election_date", "dimension", "value"]
+    counts = groups.unpivot(["election_date", "voting_method", "people"], list(DIMS), "dimension", "value")
+    counts = counts.groupBy(*by_value, "voting_method").agg(F.sum("people").cast("long").alias("voters"))
+    return counts.withColumn("share", ratio(F.col("voters"), F.sum("voters").over(Window.partitionBy(*by_value))))

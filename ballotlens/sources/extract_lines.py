@@ -58,12 +58,12 @@ def _lenient_fields(lines: DataFrame, file_pattern: str) -> DataFrame:
         lines.where(_in_files(file_pattern))
         .where(F.length(F.col("line")) > 0)
         .where(F.is_valid_utf8(text))
-        .select(F.col("line_id"), F.split(text, "\t", -1).alias("fields"))
+        .select(F.col("line_id"), F.col("file_name"), F.split(text, "\t", -1).alias("fields"))
     )
 
 
-def scan_history_lines(lines: DataFrame) -> DataFrame:
-    """Vote-history lines to cleaned ``(line_id, election_lbl, ncid, county_desc)``.
+def scan_history_lines(lines: DataFrame, *also: str) -> DataFrame:
+    """Vote-history lines to cleaned ``(line_id, election_lbl, ncid, county_desc)`` and, if ``also`` names it, ``file_name``.
 
     Lines whose label or voter id is missing, blank or a header are dropped;
     repeated lines are kept.
@@ -76,6 +76,7 @@ def scan_history_lines(lines: DataFrame) -> DataFrame:
             clean_field(_field(f, HISTORY_POSITIONS["election_lbl"])).alias("election_lbl"),
             clean_field(_field(f, HISTORY_POSITIONS["ncid"])).alias("ncid"),
             F.upper(clean_field(_field(f, HISTORY_POSITIONS["county_desc"]))).alias("county_desc"),
+            *also,
         )
         .where(is_present(F.col("election_lbl"), "election_lbl") & is_present(F.col("ncid"), "ncid"))
     )

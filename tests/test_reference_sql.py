@@ -11,13 +11,13 @@ import os
 import duckdb
 import pytest
 
-from ballotlens.plans import queries, releases, trends
+from ballotlens.plans import neighbours, queries, refresh, releases, rolls, trends
 from ballotlens.plans.reference_sql import reference_queries, reference_sql
 
 TABLES = ("vote_history", "voter_registry", "voter_stats", "extract_lines", "stats_files", "county_shapes",
-          "code_labels", "published_turnout", "map_documents")
+          "code_labels", "published_turnout", "map_documents", "registry_snapshots", "precinct_shapes")
 # Queries that only run as streams are checked with their landing step elsewhere.
-STREAM_ONLY = {"history_stream_dedupe", "turnout_incremental_upsert"}
+STREAM_ONLY = {"history_stream_dedupe", "turnout_incremental_upsert", "history_stall_alerts"}
 BATCH_QUERIES = [n for n in reference_queries() if n not in STREAM_ONLY]
 
 
@@ -50,7 +50,8 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_query_matches_reference(spark, folder, duck, name):
-    module = next(m for m in (queries, releases, trends) if hasattr(m, name))
+    modules = (queries, trends, neighbours, refresh, releases, rolls)
+    module = next(m for m in modules if hasattr(m, name))
     df = getattr(module, name)(spark, folder)
     got = df.collect()
     res = duck.execute(reference_sql(name))
