@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,13 +24,14 @@ from ballotlens.llm.batches import slices_by_size
 from ballotlens.operators.sizing import broadcast_if_small
 from ballotlens.sources.workspace import checkpoint_root
 
+# Quotes hold a value only after an equals sign; nothing is tried twice, so broken tags cost no more than others.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.DOTALL
 )
 _CLASS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 # A slash ends an svg tag at once, unless it belongs to a value without quotes.
-_SELF_CLOSED = re.compile(r"""(?!.*=\s*[^\s"'=]+/\Z).*/\Z""", re.DOTALL).match
+_VALUE_AT_END = re.compile(r"""=\s*[^\s"'=]+/\Z""")
 # Elements whose content is text for the browser, not for readers.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 # Elements that never hold the main text.
@@ -44,6 +47,11 @@ ASIDE_WORDS = re.compile(
 TALK_WORDS = re.compile(r"(?:^|[\s_-])(?:cookies?|consent|comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 # Names like "has-sidebar" and "comments-open" tell the state of a page, not what a part of it is.
 STATE_WORDS = re.compile(r"(?:^|[_-])(?:has|no|with|without|open|closed|enabled|disabled|allowed)(?:$|[_-])", re.IGNORECASE)
+# A part's own header, as blogs and newspapers mark it: headline and lead belong to the text.
+OWN_HEADER = re.compile(r"(?:entry|post|article|story|news|content)[_-]+header", re.IGNORECASE)
+# Elements that hold one piece of text.  Their names often tell what it is about, so that
+# only a name made of nothing but marks counts.
+SINGLE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"}
 # Shares of the page's running text from which on a marked part counts as main text after all,
 # for parts about comments or consent, parts named by a mark alone, and others.
 ALL, NEARLY_ALL, HALF = 1.0, 0.95, 0.5
@@ -59,16 +67,22 @@ VOID = {"hr"}
 # and characters from which on that choice can be an article at all.
 FAIR_SHARE, LEAST_ARTICLE = 0.25, 80
 ROOT = ""
+# Containers and marked parts around a text that are told apart; what lies deeper belongs to the last of them.
+DEEPEST, MOST_MARKS = 100, 16
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Which text of an element is read: none, headings and running text, or all.
+NOTHING, ONLY_TOLD, EVERYTHING = 0, 1, 2
 # Path of containers, text, characters in links, and the element that the text stands in.
 Block = tuple[str, str, int, str]
 
 
-def share_needed(names: Iterable[str]) -> float:
-    """Share of the running text that a part with these classes, id and role must hold to be main text; 0 if unmarked."""
+def share_needed(element: str, names: Iterable[str]) -> float:
+    """Share of the running text that an element with these classes, id and role must hold to be main text; 0 if unmarked."""
     need = 0.0
     for name in " ".join(names).split():
-        if ASIDE_WORDS.search(name) and not STATE_WORDS.search(name):
+        if element in SINGLE and not all(map(ASIDE_WORDS.fullmatch, re.split("[_-]+", name))):
+            continue
+        if ASIDE_WORDS.search(name) and not STATE_WORDS.search(name) and not OWN_HEADER.fullmatch(name):
             need = max(need, ALL if TALK_WORDS.search(name) else NEARLY_ALL if ASIDE_WORDS.fullmatch(name) else HALF)
     return need
 
@@ -122,8 +136,9 @@ def read_blocks(page: str) -> list[Block]:
     parts: list[tuple[int, ...]] = []
     needs: list[float] = []
     articles: list[tuple[int, ...]] = []
-    # Tag, path, whether beside the text for certain, and the marked parts and articles around.
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [(ROOT, ROOT, False, ())]
+    # Tag, path, which text is read, the marked parts and articles around, and how many containers there are.
+    stack: list[tuple[str, str, int, tuple[int, ...], int]] = [(ROOT, ROOT, EVERYTHING, (), 0)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -131,15 +146,16 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
-            if text:
-                blocks.append((stack[-1][1], text, linked, stack[-1][0]))
+            block = (stack[-1][1], text, linked, stack[-1][0])
+            if text and (stack[-1][2] == EVERYTHING or is_told(block)):
+                blocks.append(block)
                 parts.append(stack[-1][3])
             pieces.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if not stack[-1][2]:
+        if stack[-1][2]:
             pieces.append(text)
             linked += len(text) if in_link else 0
 
@@ -159,40 +175,48 @@ def read_blocks(page: str) -> list[Block]:
                 in_link = False
             elif name in BLOCKS:
                 end_block()
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] == name:
-                        del stack[depth:]
+                while opened[name]:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
+                    if closed == name:
                         break
         elif name == "a":
             in_link = True
         elif name == "br":
             add(" ")
-        elif name in RAW and not (name == "svg" and _SELF_CLOSED(tag[3])):
+        elif name in RAW and not (name == "svg" and tag[3].endswith("/") and not _VALUE_AT_END.search(tag[3])):
             close = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
         elif name in BLOCKS:
             end_block()
             for same in CLOSES_ITSELF:
                 if name in same and stack[-1][0] in same:
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
             if name not in VOID and not tag[3].rstrip().endswith("/"):
                 marks = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _CLASS.finditer(tag[3])} if tag[3] else {}
                 parent = stack[-1]
-                path = parent[1]
-                if name in CONTAINERS:
+                path, depth = parent[1], parent[4]
+                if name in CONTAINERS and depth < DEEPEST:
+                    depth += 1
                     classes = ".".join(sorted(_DIGITS.sub("0", marks.get("class", "")).lower().split()))
                     path += f"/{name}.{classes}" if classes else f"/{name}"
                 around = parent[3]
-                need = 0.0 if name in ("html", "body", "main") else max(share_needed(marks.values()), HALF * (name == "form"))
+                need = 0.0 if name in ("html", "body", "main") else max(share_needed(name, marks.values()), HALF * (name == "form"))
                 if name == "main":
                     for i in around:
                         needs[i] = 0.0
-                elif need or (name == "article" and around):
+                elif (need or (name == "article" and around)) and len(around) < MOST_MARKS:
                     around = (*around, len(needs))
                     needs.append(need)
                     if name == "article":
                         articles.append(around)
-                stack.append((name, path, parent[2] or name in ASIDE, around))
+                own_header = name == "header" and (opened["article"] or opened["main"])
+                if own_header or any(map(OWN_HEADER.fullmatch, marks.get("class", "").split())):
+                    read = min(parent[2], ONLY_TOLD)
+                else:
+                    read = NOTHING if name in ASIDE else parent[2]
+                stack.append((name, path, read, around, depth))
+                opened[name] += 1
     end_block()
     return without_asides(blocks, parts, needs, articles) if any(needs) else blocks
 
@@ -210,15 +234,32 @@ def container_scores(blocks: list[Block]) -> dict[str, tuple[float, int]]:
     Running text counts by its length, links against it, and repeated blocks once.
     """
     scores: dict[str, tuple[float, int]] = {}
+    parent = lru_cache(None)(lambda path: path.rpartition("/")[0])
+    times = Counter(text for _, text, _, _ in blocks)
     seen: set[tuple[str, str]] = set()
+
+    def credit(path: str, worth: float, told: int) -> None:
+        score, count = scores.get(path, (0.0, 0))
+        scores[path] = score + worth, count + told
+
+    # Texts that occur once can be summed up in their own container first.
+    once: dict[str, tuple[float, int]] = {}
     for block in blocks:
         path, text, linked, _ = block
         worth, told = len(text) - 2 * linked, is_told(block)
+        if times[text] == 1:
+            held = once.get(path, (0.0, 0))
+            once[path] = held[0] + worth, held[1] + told
+            continue
         while (path, text) not in seen:
             seen.add((path, text))
-            score, count = scores.get(path, (0.0, 0))
-            scores[path] = score + worth, count + told
-            path = path.rpartition("/")[0]
+            credit(path, worth, told)
+            path = parent(path)
+    for path, held in once.items():
+        credit(path, *held)
+        while path != ROOT:
+            path = parent(path)
+            credit(path, *held)
     return scores
 
 
@@ -305,17 +346,16 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     page's source is dropped, other columns are kept, and one named ``text`` is replaced.
     """
     checkpoint_root(pages.sparkSession)
-    named = pages.drop("text").withColumn("__host", host_of(url)).withColumn("__html", F.col(page)).drop(page)
-    winners = winning_paths(named.select(F.col("__host").alias("host"), F.col("__html").alias("html"))).checkpoint()
-    chosen = winners.select(F.col("host").alias("__host"), F.col("path").alias("__path"))
-    source = named.join(broadcast_if_small(chosen), "__host", "left").drop("__host")
-    names = [c for c in source.columns if c not in ("__html", "__path")]
+    others = [pages[c] for c in pages.columns if c not in (page, "text")]
+    named = pages.select(F.struct(*others).alias("others"), host_of(url).alias("host"), F.col(page).alias("html"))
+    winners = winning_paths(named.select("host", "html")).checkpoint()
+    source = named.join(broadcast_if_small(winners), "host", "left").select("others", "html", "path")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_by_size(batch, "__html"):
-                pairs = zip(rows.column("__html").to_pylist(), rows.column("__path").to_pylist())
+            for rows in slices_by_size(batch, "html"):
+                pairs = zip(rows.column("html").to_pylist(), rows.column("path").to_pylist())
                 texts = [main_text(content or "", path) for content, path in pairs]
-                yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), pa.array(texts, pa.string())], [*names, "text"])
+                yield pa.RecordBatch.from_arrays([rows.column("others"), pa.array(texts, pa.string())], ["others", "text"])
 
-    return source.mapInArrow(extract, source.select(*names, F.lit("").alias("text")).schema)
+    return source.mapInArrow(extract, source.select("others", F.lit("").alias("text")).schema).select("others.*", "text")

@@ -1,5 +1,7 @@
 """Where the main text of a page begins and ends, on pages made up for these tests."""
 
+import time
+
 import pytest
 
 from ballotlens.llm.host_paths import extract_main_text, main_text, read_blocks
@@ -47,3 +49,31 @@ def test_headline_and_lead_stay_with_a_long_text(page):
     story = "".join(f"<p>Sentence {k} of a story that goes on for a while.</p>" for k in range(400))
     text = main_text(f"<html><body><ul><li><a href=/>Home</a></ul>{page.format(story)}</body></html>", None).split("\n")
     assert text[:3] == ["Headline", "What it is about.", "Sentence 0 of a story that goes on for a while."] and len(text) == 402
+
+
+@pytest.mark.parametrize("page", [
+    "<article><header><h1>Headline</h1><span>By A. Writer</span></header>{}</article>",
+    "<div class=post><div class=entry-header><h1>Headline</h1><div>3 May</div></div><div class=entry-content>{}</div></div>",
+    "<main><header><nav><a href=/>Up</a></nav><h1>Headline</h1></header>{}</main>",
+])
+def test_a_text_keeps_the_headline_in_its_own_header(page):
+    site = "<header><h1>The Daily Example</h1></header><div class=site-header>Printed daily.</div>"
+    text = main_text(f"<html><body>{site}{page.format(STORY)}</body></html>", None).split("\n")
+    assert text == ["Headline", *(f"Sentence {k} of a story that goes on for a while." for k in range(20))]
+
+
+def test_paragraphs_keep_their_text_whatever_their_names_are_about():
+    marked = "<p class=related-work>Others have tried.</p><p class='share-price up'>It fell.</p><p title=don't>It's late.</p><p class=cookie-notice>We bake.</p>"
+    text = main_text(f"<html><body><article>{STORY}{marked}</article></body></html>", None)
+    assert text.endswith("for a while.\nOthers have tried.\nIt fell.\nIt's late.")
+
+
+@pytest.mark.parametrize("piece", ["<ul>", "<div>", "<div>{} ", "<form>{} ", "<p \"", "<a '", "<p a=\"", "<i b='", "<", "<ul></li>", "<div class=comments>{} ", "<!-", "&"])
+def test_broken_pages_take_time_in_proportion_to_their_length(piece):
+    def seconds(length: int) -> float:
+        page = "".join(piece.replace("{}", str(k)) for k in range(length // len(piece)))
+        start = time.process_time()
+        main_text(page, None)
+        return time.process_time() - start
+
+    assert seconds(1_000_000) < 30

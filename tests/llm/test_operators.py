@@ -252,8 +252,10 @@ def test_main_text_by_host_consensus(spark):
     odd = "<html><body><div class='post-7'><p>Short.</p></div><div class='list'>" + "<p>Other stories on this site.</p>" * 9 + "</div></body></html>"
     rows = [(k, f"http://a.example/{k}", page(body, "x")) for k in range(5)]
     rows += [(5, "http://A.example/odd", odd), (6, None, None), (7, "no address", ""), (8, "http://b.example", "just words <b>here")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clashing name"))
-    found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumns({"text": F.lit("clashing name"), "host": F.lit("h"), "path": F.lit("p")})
+    rows = extract_main_text(pages).collect()
+    assert {(r.host, r.path) for r in rows} == {("h", "p")} and extract_main_text(pages.limit(0)).count() == 0
+    found = {r.page_id: r.text for r in rows}
     assert found[0] == "Running text of the story, & more of it.\nA second paragraph here."
     assert found[5] == "Short." and found[6] == "" and found[7] == "" and found[8] == "just words here"
 
