@@ -23,7 +23,7 @@ from ballotlens.llm.jaccard import similar_documents
 from ballotlens.llm.mixture import mix_sources
 from ballotlens.llm.phrases import fingerprint, likeness
 from ballotlens.llm.queries import rank_file
-from ballotlens.llm.sharding import shard_documents
+from ballotlens.llm.sharding import propagate, shard_documents
 from ballotlens.llm.token_tree import TokenTree, apply_edits, build_trees
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -111,6 +111,23 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert shard_documents(documents(spark, texts).limit(0), 7).count() == 0
 
 
+def test_propagation_unites_groups_under_quotas(spark):
+    """Every shard is full, so that members can only change places."""
+    draw = random.Random(8)
+    places = [k % 12 for k in range(6_000)]
+    draw.shuffle(places)
+    rows = [(k // 3, shard) for k, shard in enumerate(places)]
+    cells = spark.createDataFrame(rows, "group long, shard int").groupBy("group", "shard").agg(F.count("*").alias("held"))
+    load, room = [500] * 12, [500] * 6 + [503] * 6
+    united, torn = propagate(cells, load, room)
+    after = [0] * 12
+    for row in united.unionByName(torn).collect():
+        after[row.shard] += row.held
+    assert after == load and all(held <= free for held, free in zip(load, room))
+    assert united.select("group").distinct().count() == united.count() > 1_700
+    assert united.agg(F.sum("held")).first()[0] + torn.agg(F.sum("held")).first()[0] == 6_000
+
+
 @pytest.mark.parametrize("singles", [1000, 0])
 def test_a_large_group_takes_its_share_of_shards_and_tears_no_other(spark, singles):
     texts = ["large group"] * 800 + [f"pair {k // 2}" for k in range(600)] + [f"text {k}" for k in range(singles)]
