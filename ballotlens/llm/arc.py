@@ -16,9 +16,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +37,9 @@ RECORD_SCHEMA = (
     "url string, ip string, content_type string, block binary, "
     "record_id string, warc_date string, warc_type string, digest string, payload_bytes long"
 )
-# Records in one WARC file, and the least payload for which a revisit saves anything.
+# Bytes that the records of one WARC file hold on average, records at most, and the least payload
+# for which a revisit saves anything.
+FILE_BYTES = 64_000_000
 RECORDS_PER_FILE = 2_000
 LEAST_REVISIT = 1_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -48,12 +52,10 @@ def parse_arc(content: bytes) -> Iterator[tuple[str, str, str, str, bytes]]:
     Raises ValueError where a header line doesn't have the fields of the file's version
     or a block is shorter than declared.
     """
-    at, fields = 0, None
-    while at < len(content):
-        end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].rstrip(b"\r")
+    stream, fields = opened(content), None
+    while line := stream.readline():
+        line = line.rstrip(b"\r\n")
         if not line:
-            at = end + 1 if end >= 0 else len(content)
             continue
         names = fields or ARC_FIELDS[b"1"]
         values = line.split(b" ")
@@ -62,19 +64,18 @@ def parse_arc(content: bytes) -> Iterator[tuple[str, str, str, str, bytes]]:
         # An address may hold spaces; the fields after it never do.
         extra = len(values) - len(names)
         if extra < 0 or not values[-1].isdigit():
-            raise ValueError(f"not an ARC header line at byte {at}: {line[:200]!r}")
+            raise ValueError(f"not an ARC header line before byte {stream.tell()}: {line[:200]!r}")
         record = dict(zip(names, [b" ".join(values[: extra + 1]), *values[extra + 1 :]]))
-        start, length = end + 1, int(record["length"])
-        block = content[start : start + length]
+        length = int(record["length"])
+        block = stream.read(length)
         if len(block) < length:
-            raise ValueError(f"record at byte {at} ends after {len(block)} of {length} bytes")
+            raise ValueError(f"the file ends after {len(block)} of {length} bytes of a record")
         if fields is None:
             fields = ARC_FIELDS.get(block.split(b" ", 1)[0].strip())
             if fields is None:
                 raise ValueError("the file's first record names no known ARC version")
         else:
             yield (*(record[n].decode("utf-8", "replace") for n in ("url", "ip", "date", "type")), block)
-        at = start + length
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +89,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 held, size = [], 0
-                for url, ip, date, kind, block in parse_arc(unzipped(content.as_py())):
+                for url, ip, date, kind, block in parse_arc(content.as_py()):
                     held.append((url, ip, kind, block, *describe(url, date, block)))
                     size += len(block)
                     if size > 8_000_000:
@@ -99,9 +100,10 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     return _whole_files(spark, path).mapInArrow(parse, RECORD_SCHEMA)
 
 
-def unzipped(content: bytes) -> bytes:
-    """The content of a file that may be gzipped, in one piece or one record at a time."""
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+def opened(content: bytes) -> BinaryIO:
+    """A file's content to be read piece by piece, unzipped on the way if it is gzipped as a whole or by record."""
+    raw = io.BytesIO(content)
+    return io.BufferedReader(gzip.GzipFile(fileobj=raw)) if content[:2] == b"\x1f\x8b" else raw
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
@@ -190,8 +192,13 @@ def warc_record(row: dict) -> bytes:
     return _LINE_END.join(lines) + _LINE_END * 2 + block
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write marked records as gzipped WARC files into the new folder ``path``."""
+def write_warc(records: DataFrame, path: str) -> None:
+    """Write marked records as gzipped WARC files into the new folder ``path``.
+
+    Files are cut by the records' average size, so that one task can read each of them.
+    """
+    average = records.agg(F.avg(F.octet_length("block"))).first()[0] or 0.0
+    records_per_file = max(1, min(RECORDS_PER_FILE, int(FILE_BYTES / (average + 500))))
 
     @F.arrow_udf("binary")
     def written(*columns: pa.Array) -> pa.Array:
@@ -206,44 +213,69 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = RECORDS_PE
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of a WARC file, by declared lengths."""
-    at = 0
-    while at < len(content):
-        end = content.find(_LINE_END * 2, at)
-        lines = content[at:end].split(_LINE_END)
-        if end < 0 or not lines[0].startswith(b"WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = {n.strip().lower(): v.strip() for n, _, v in (line.decode().partition(":") for line in lines[1:])}
-        start = end + 4
-        length = int(fields["content-length"])
-        if content[start + length : start + length + 4] != _LINE_END * 2:
-            raise ValueError(f"the WARC record at byte {at} doesn't end where it says")
-        yield fields, content[start : start + length]
-        at = start + length + 4
+    """Header fields (names in lower case) and block of each record of a WARC file, by declared lengths.
+
+    Raises ValueError where a record doesn't begin or end as it should, or its block doesn't have its digest.
+    """
+    stream = opened(content)
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record before byte {stream.tell()}")
+        fields = {}
+        while (line := stream.readline()).strip():
+            name, _, value = line.decode().partition(":")
+            fields[name.strip().lower()] = value.strip()
+        block = stream.read(int(fields["content-length"]))
+        if stream.read(4) != _LINE_END * 2:
+            raise ValueError(f"the WARC record before byte {stream.tell()} doesn't end where it says")
+        if sha1_of(fields, "warc-block-digest") not in (None, hashlib.sha1(block).hexdigest()):
+            raise ValueError(f"the block of {fields.get('warc-record-id')} is damaged")
+        yield fields, block
+
+
+def sha1_of(fields: dict[str, str], name: str) -> str | None:
+    """The SHA-1 that a header field holds, in hex; null if there is none."""
+    kind, _, value = fields.get(name, "").partition(":")
+    return base64.b32decode(value).hex() if kind.lower() == "sha1" else None
+
+
+def payload_read(fields: dict[str, str], block: bytes) -> tuple[str | None, int | None]:
+    """SHA-1 and length of a record's payload, from the bytes read.
+
+    A revisit holds no payload; its digest is the one that it declares, and its length is null.
+    """
+    declared = sha1_of(fields, "warc-payload-digest")
+    if fields.get("warc-type") == "revisit":
+        return declared, None
+    payload = split_http(fields.get("warc-target-uri", ""), block)[1]
+    found = hashlib.sha1(payload).hexdigest()
+    if declared not in (None, found):
+        raise ValueError(f"the payload of {fields.get('warc-record-id')} is damaged")
+    return found, len(payload)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records of all WARC files under ``path``, gzipped or not.
 
     Columns: ``fields`` (header fields by lower-case name), ``payload_digest`` (SHA-1 in
-    hex, null without one) and ``block``.
+    hex) and ``payload_bytes`` as :func:`payload_read` finds them, and ``block``.
     """
 
-    def digest(fields: dict[str, str]) -> str | None:
-        kind, _, value = fields.get("warc-payload-digest", "").partition(":")
-        return base64.b32decode(value).hex() if kind == "sha1" else None
-
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, kind = ["fields", "payload_digest", "block"], pa.map_(pa.string(), pa.string())
         for batch in batches:
             for content in batch.column("content"):
-                records = list(parse_warc(unzipped(content.as_py())))
-                for k in range(0, len(records), 500):
-                    part = records[k : k + 500]
-                    columns = [
-                        pa.array([list(f.items()) for f, _ in part], kind), pa.array([digest(f) for f, _ in part], pa.string()),
-                        pa.array([b for _, b in part], pa.binary()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names)
-
-    return _whole_files(spark, path).mapInArrow(parse, "fields map<string,string>, payload_digest string, block binary")
+                held, size = [], 0
+                for fields, block in parse_warc(content.as_py()):
+                    held.append((list(fields.items()), *payload_read(fields, block), block))
+                    size += len(block)
+                    if size > 8_000_000:
+                        yield _read_records(held)
+                        held, size = [], 0
+                yield _read_records(held)
+
+    return _whole_files(spark, path).mapInArrow(parse, "fields map<string,string>, payload_digest string, payload_bytes long, block binary")
+
+
+def _read_records(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"fields": pa.map_(pa.string(), pa.string()), "payload_digest": pa.string(), "payload_bytes": pa.int64(), "block": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds.values())], list(kinds))

@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ignored, so nodes without a link to another are absent.  Alternating large-star
     and small-star steps turn each component into a star around its smallest node
     in a logarithmic number of rounds.  Smallest neighbours are found by partial
-    aggregation, so a node with very many links doesn't burden one task.
+    aggregation and written before they are joined, so that adaptive execution can split
+    the links of a node that has very many.
     """
     checkpoint_root(links.sparkSession)
     stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -25,9 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")).checkpoint()
         large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
+        large = large.checkpoint()
+        smallest = large.groupBy("a").agg(F.min("b").alias("least")).checkpoint()
         joined = large.join(smallest, "a")
         small = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             joined.select("a", F.col("least").alias("b"))

@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.llm.batches import slices_by_size
@@ -36,6 +36,10 @@ from ballotlens.sources.workspace import work_folder
 SMALL_TABLE = 3_000_000
 # Sets that are compared with each other in one step.
 BLOCK = 2_000
+# What the sets compared by their shingles in one step may weigh together, and what a set weighs at least.
+CELL_WEIGHT, LEAST_WEIGHT = 2_000_000, 1_000
+# Sets that all others of a large component are compared with first.
+REPRESENTATIVES = 4
 # Cost of comparing two sketches, where indexing one row costs 1.
 COMPARISON_COST = 0.01
 # Band numbers take the last byte of a segment's hash.
@@ -177,6 +181,8 @@ def _groups_by_sketch(table: pd.DataFrame, percent: int) -> pd.DataFrame:
         rows = np.flatnonzero(narrow == width)
         sketch = _sketch_table([*table["sketch"].iloc[rows], bytes(int(width) * 8)])[:-1]
         size, own, of = table["size"].to_numpy()[rows], bucket[rows], node[rows]
+        starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        place = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(own))))
         at, step = np.arange(len(rows)), 1
         while True:
             at = at[at + step < len(rows)]
@@ -190,13 +196,16 @@ def _groups_by_sketch(table: pd.DataFrame, percent: int) -> pd.DataFrame:
             differ = np.bitwise_count(sketch[new] ^ sketch[new + step]).sum(axis=1, dtype=np.int64)
             close = new[differ * (100 + percent) <= (100 - percent) * (a + b)]
             labels = merge(labels, of[close], of[close + step])
+            # Buckets that have become one group are done.
+            group = labels[of]
+            at = at[(np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts))[place[at]]]
             step += 1
     linked = np.flatnonzero(labels != np.arange(len(keys)))
     return pd.DataFrame({"a": keys[linked], "b": keys[labels[linked]]})
 
 
-def _links_by_shingles(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the place of the first set of its group, by exact comparison of all pairs."""
+def _links_by_shingles(sizes: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the place of the first set of its group, by exact comparison of the ``asked`` ones with all."""
     labels = np.arange(len(sets))
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(labels, sizes)
@@ -205,15 +214,16 @@ def _links_by_shingles(sizes: np.ndarray, sets: list[np.ndarray], percent: int)
     row, column = row[shared], places[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(asked), len(sets)), np.float32)
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
         a, b = np.searchsorted(column, [start, start + 4096])
         present = np.zeros((len(sets), 4096), np.float32)
         present[row[a:b], column[a:b] - start] = 1
-        common += present @ present.T
+        common += present[asked] @ present.T
     inter = common.astype(np.int64)
-    similar = 100 * inter >= percent * (sizes[:, None] + sizes[None, :] - inter)
-    return merge(labels, *np.nonzero(np.triu(similar, 1)))
+    similar = 100 * inter >= percent * (sizes[asked][:, None] + sizes[None, :] - inter)
+    one, other = np.nonzero(similar)
+    return merge(labels, asked[one], other)
 
 
 def whole_runs(batches: Iterable[pd.DataFrame], keys: list[str], least: int = 20_000) -> Iterator[pd.DataFrame]:
@@ -262,7 +272,7 @@ def _index(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, words: int) -> DataFrame:
-    """``component, members, key, shingles`` for the rows of ``docs`` whose text has the set named by ``key``.
+    """``places, key, shingles`` for the rows of ``docs`` whose text has the set named by ``key``.
 
     Rows that only share their ``doc_id`` with such a text are left out.
     """
@@ -275,14 +285,73 @@ def _shingles_of(docs: DataFrame, words: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(ends, found.view(np.int64))
                 named = rows.column("key").to_pylist()
                 right = [set_key(found[a:b]) == key for a, b, key in zip(ends, ends[1:], named)]
-                columns = [*(rows.column(c) for c in ("component", "members", "key")), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["component", "members", "key", "shingles"]).filter(pa.array(right))
+                columns = [rows.column("places"), rows.column("key"), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["places", "key", "shingles"]).filter(pa.array(right))
 
-    return docs.select("text", "component", "members", "key").mapInArrow(
-        shingles, "component long, members long, key long, shingles array<long>"
+    return docs.select("text", "places", "key").mapInArrow(
+        shingles, "places array<struct<component:long,cell:long,asked:boolean>>, key long, shingles array<long>"
     )
 
 
+def _compared(texts: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between sets of the same cell, each from a set to the first of its group.
+
+    ``cells`` has ``component, cell, key, first`` and ``asked``: of two sets at least one is asked,
+    or they aren't compared.
+    """
+
+    def by_shingles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_runs(batches, ["component", "cell"], 1):
+            for _, group in rows.sort_values("asked", ascending=False).drop_duplicates(["component", "cell", "key"]).groupby(["component", "cell"], sort=False):
+                keys = group["key"].to_numpy()
+                lists = [np.asarray(s) for s in group["shingles"]]
+                labels = _links_by_shingles(np.array([len(s) for s in lists]), lists, np.flatnonzero(group["asked"]), percent)
+                linked = np.flatnonzero(labels != np.arange(len(keys)))
+                yield pd.DataFrame({"a": keys[linked], "b": keys[labels[linked]]})
+
+    # Each text is read once, however many cells it goes to.
+    places = cells.groupBy("key", "first").agg(F.collect_list(F.struct("component", "cell", "asked")).alias("places"))
+    held = _shingles_of(texts.join(broadcast_if_small(places.checkpoint(), SMALL_TABLE // 10), "first"), words)
+    held = held.select("key", "shingles", F.inline("places")).repartition("component", "cell")
+    return held.sortWithinPartitions("component", "cell", "key").mapInPandas(by_shingles, "a long, b long")
+
+
+def _similar_sets(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join all similar sets among the ``members`` of each component, by their shingles.
+
+    A component of bounded weight is one cell, in which all sets are compared.  A larger
+    one is mostly a crowd of near copies.  Its sets are dealt into blocks and compared with
+    a few representatives.  Only sets that this leaves outside the component's largest group
+    are then compared with all others; if they are many themselves, blocks are compared pair by pair.
+    """
+    total = members.groupBy("component").agg(F.sum("weight").alias("total"), *(
+        F.min_by("key", F.xxhash64("key", F.lit(k))).alias(f"chosen{k}") for k in range(REPRESENTATIVES)))
+    sized = members.join(total, "component").checkpoint()
+    once = sized.where(F.col("total") <= CELL_WEIGHT).withColumn("cell", F.lit(0).cast("long")).withColumn("asked", F.lit(True))
+    columns = ["component", "cell", "key", "first", "asked"]
+    links = _compared(texts, once.select(columns), words, percent)
+    large = sized.where(F.col("total") > CELL_WEIGHT).withColumn("blocks", F.ceil(F.col("total") / CELL_WEIGHT))
+    if large.isEmpty():
+        return links
+
+    def blocks_with(rows: DataFrame, asked: Column) -> DataFrame:
+        """Every row in its own block, and those asked in all blocks."""
+        own = F.array(F.pmod(F.xxhash64("key"), "blocks"))
+        cell = F.explode(F.when(asked, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(own))
+        return rows.withColumn("asked", asked).withColumn("cell", cell).select(columns)
+
+    chosen = F.col("key").isin(*(F.col(f"chosen{k}") for k in range(REPRESENTATIVES)))
+    found = _compared(texts, blocks_with(large, chosen), words, percent).checkpoint()
+    joined = large.join(connected_components(found).select(F.col("node").alias("key"), F.col("component").alias("joined")), "key", "left")
+    joined = joined.withColumn("joined", F.coalesce("joined", "key")).checkpoint()
+    parts = joined.groupBy("component", "joined").agg(F.sum("weight").alias("part"))
+    main = parts.groupBy("component").agg(F.max_by("joined", F.struct("part", "joined")).alias("main"), (F.sum("part") - F.max("part")).alias("apart"))
+    open_ones = joined.join(main.where("apart > 0"), "component").checkpoint()
+    few = blocks_with(open_ones.where(F.col("apart") <= CELL_WEIGHT), F.col("joined") != F.col("main"))
+    many = in_cells(open_ones.where(F.col("apart") > CELL_WEIGHT).withColumn("asked", F.lit(True)), "component", "total", "key", CELL_WEIGHT)
+    return links.unionByName(found).unionByName(_compared(texts, few.unionByName(many.select(columns)), words, percent))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a shingle similarity of at least ``percent`` / 100.
 
@@ -316,25 +385,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     maybe = buckets.sortWithinPartitions("segment", "cell", "key").mapInPandas(by_sketch, "a long, b long")
     groups = connected_components(maybe).withColumnRenamed("node", "key")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    first = sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
-    members = groups.join(sizes, "component").join(first, "key").checkpoint()
-
+    first = sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("size").alias("size"))
+    weight = F.greatest("size", F.lit(LEAST_WEIGHT)).alias("weight")
+    members = groups.join(first, "key").select("component", "key", "first", weight).checkpoint()
     texts = docs.select(F.col("doc_id").cast("long").alias("first"), "text")
-    candidates = _shingles_of(texts.join(broadcast_if_small(members, SMALL_TABLE), "first"), words)
-    cells = in_cells(candidates, "component", "members", "key", BLOCK).select("component", "cell", "key", "shingles")
-
-    def by_shingles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_runs(batches, ["component", "cell"], 2_000):
-            for _, group in rows.drop_duplicates(["component", "cell", "key"]).groupby(["component", "cell"], sort=False):
-                keys = group["key"].to_numpy()
-                lists = [np.asarray(s) for s in group["shingles"]]
-                labels = _links_by_shingles(np.array([len(s) for s in lists]), lists, percent)
-                linked = np.flatnonzero(labels != np.arange(len(keys)))
-                yield pd.DataFrame({"a": keys[linked], "b": keys[labels[linked]]})
-
-    cells = cells.repartition("component", "cell").sortWithinPartitions("component", "cell", "key")
-    similar = connected_components(cells.mapInPandas(by_shingles, "a long, b long")).withColumnRenamed("node", "key")
+    similar = connected_components(_similar_sets(texts, members, words, percent)).withColumnRenamed("node", "key")
 
     grouped = first.join(similar, "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("smallest"))

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ballotlens.llm import arc, bpe, toxicity
+from ballotlens.llm import arc, bpe, jaccard, toxicity
 from ballotlens.llm.cap_filters import near_duplicate_vectors
 from ballotlens.llm.components import connected_components
 from ballotlens.llm.host_paths import extract_main_text
@@ -143,8 +143,9 @@ def test_a_large_group_takes_its_share_of_shards_and_tears_no_other(spark, singl
     assert torn <= (0 if singles else 12)
 
 
-@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
-def test_similar_documents_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize("words,percent,cell_weight", [(3, 90, 2_000_000), (5, 80, 2_000_000), (3, 90, 4_000), (5, 80, 1_500)])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, words, percent, cell_weight):
+    monkeypatch.setattr(jaccard, "CELL_WEIGHT", cell_weight)
     draw = random.Random(words)
     vocabulary = [f"w{k}" for k in range(400)]
     texts = [None, "", " \t", "One two", "one TWO", "one two three four"]
@@ -223,6 +224,20 @@ def test_archives_of_both_versions_convert(spark, tmp_path):
     assert found["dns:a.example"].fields["warc-date"] == "2000-01-01T00:00:00Z"
     with pytest.raises(ValueError):
         list(arc.parse_arc(one[:-100]))
+    assert found["http://b.example/"].payload_bytes == 2_000 and found["http://a.example/big"].payload_bytes is None
+    assert arc.read_arc(spark, f"{tmp_path}/arc").limit(0).count() == 0
+
+
+def test_damaged_archives_are_noticed():
+    row = {"url": "http://a.example/", "block": b"HTTP/1.0 200 OK\r\n\r\n" + b"x" * 50, "refers_to": None, "record_id": "1", "ip": "", "warc_type": "response",
+           "warc_date": "2000-01-01T00:00:00Z", "digest": hashlib.sha1(b"x" * 50).hexdigest(), "content_type": "text/html"}
+    record = arc.warc_record(row) + b"\r\n\r\n"
+    (fields, block), = arc.parse_warc(gzip.compress(record))
+    assert arc.payload_read(fields, block) == (row["digest"], 50)
+    with pytest.raises(ValueError, match="damaged"):
+        list(arc.parse_warc(record.replace(b"xx", b"xy", 1)))
+    with pytest.raises(ValueError, match="payload"):
+        arc.payload_read(fields, block.replace(b"xx", b"xy", 1))
 
 
 def test_mixture_meets_targets(spark):
