@@ -71,7 +71,7 @@ def near_duplicate_vectors(
     values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(F.col(label).isNotNull() & finite & F.exists(values, lambda x: x != 0), F.lit(False))
-    rows = vectors.select(F.col(key).alias("vec_id"), F.col(label).alias("label"), values.alias("vector"), sound.alias("sound"))
+    rows = vectors.select(F.col(key).alias("vec_id"), F.col(label).alias("label"), F.col(vector).alias("vector"), sound.alias("sound"))
     node = F.when(F.col("sound"), F.xxhash64("label", "vector"))
     rows = rows.withColumn("node", node)
     distinct = rows.where("sound").groupBy("node").agg(
@@ -85,7 +85,7 @@ def near_duplicate_vectors(
         for batch in batches:
             for length, part in batch.groupby(batch["vector"].map(len)):
                 code = codes.setdefault(length, ProductCode(max(2, length), codewords, seed))
-                unit = np.stack(part["vector"].to_numpy())
+                unit = np.stack(part["vector"].to_numpy()).astype(np.float64)
                 unit = unit / np.abs(unit).max(axis=1, keepdims=True)
                 unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
                 if length == 1:
@@ -109,7 +109,7 @@ def near_duplicate_vectors(
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for held in whole_runs(batches, ["place", "cell"], 5_000):
             for (_, cell), group in held.groupby(["place", "cell"], sort=False):
-                vector = np.stack(group["vector"].to_numpy())
+                vector = np.stack(group["vector"].to_numpy()).astype(np.float64)
                 vector = vector / np.abs(vector).max(axis=1, keepdims=True)
                 length = np.linalg.norm(vector, axis=1)
                 stored = np.flatnonzero(group["stored"])
