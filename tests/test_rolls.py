@@ -8,7 +8,7 @@ import datetime as dt
 from ballotlens.plans import rolls, trends
 from ballotlens.plans.neighbours import neighbouring_precincts, precinct_borders
 from ballotlens.streaming.stall_alerts import stalled_elections
-from helpers import history_rows, registry_rows, stats_rows, write_tables
+from helpers import history_rows, stats_rows, write_tables
 
 SNAPSHOT = "snapshot_dt string, county_desc string, ncid string, race_code string, ethnic_code string, party_cd string, sex_code string, birth_year string"
 
