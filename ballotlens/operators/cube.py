@@ -17,6 +17,8 @@ from ballotlens.operators.slices import county_key, has_county, with_scale
 from ballotlens.schemas import DIMS
 
 SLICE_COLUMNS = ("election_date", "grouping_id") + DIMS
+# What a stored cell adds up over its buckets.
+CELL_SUMS = ("registered", "voted", "buckets")
 
 
 def _grouping_sets() -> list[list[str]]:
@@ -91,3 +93,44 @@ def scaled_cube(cube: DataFrame) -> DataFrame:
         F.col("n").cast("long").alias("n"),
         "scaled",
     )
+
+
+# -- keeping a stored cube current ---------------------------------------------
+
+
+def bucket_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What must be added to each county bucket of one turnout table to get another.
+
+    ``registered`` and ``voted`` are signed differences, and ``buckets`` is 1 for a bucket
+    that is new, -1 for one that is gone and 0 for one that only changed.  Missing counts
+    are 0, repeated buckets count each time, and unchanged buckets are left out.
+    """
+
+    def signed(turnout: DataFrame, sign: int) -> DataFrame:
+        count = lambda name: (F.coalesce(F.col(name), F.lit(0)) * sign).cast("long")
+        return turnout.where(has_county()).select(
+            "election_date", county_key().alias("county_desc"), *DIMS, count("registered_count").alias("registered"),
+            count("voted_count").alias("voted"), F.lit(sign).cast("long").alias("buckets"),
+        )
+
+    both = signed(after, 1).unionByName(signed(before, -1))
+    changes = both.groupBy("election_date", "county_desc", *DIMS).agg(*[F.sum(c).alias(c) for c in CELL_SUMS])
+    return changes.where(" or ".join(f"{c} <> 0" for c in CELL_SUMS))
+
+
+def add_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored cube cells after :func:`bucket_changes`, each of which reaches 32 cells.
+
+    A cell holds sums over its buckets and their number; one without buckets goes.
+    """
+    added = changes.groupingSets(_grouping_sets(), "election_date", "county_desc", *DIMS).agg(
+        grouping_id_expr().alias("grouping_id"), *[F.sum(c).alias(c) for c in CELL_SUMS]
+    )
+    merged = cells.unionByName(added).groupBy(*SLICE_COLUMNS, "county_desc")
+    return merged.agg(*[F.sum(c).alias(c) for c in CELL_SUMS]).where("buckets > 0")
+
+
+def cells_as_cube(cells: DataFrame) -> DataFrame:
+    """Stored cells in the form of :func:`turnout_cube`."""
+    turnout = clamp01(ratio(F.col("voted"), F.col("registered"))).alias("turnout")
+    return cells.select("election_date", "grouping_id", "county_desc", *DIMS, "registered", "voted", turnout)

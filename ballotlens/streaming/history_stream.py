@@ -267,7 +267,13 @@ def _election_versions(spark: SparkSession, tables: UpsertTables, newest: tuple[
     return sorted((r["election_date"], r[BATCH], r[ATTEMPT]) for r in rows)
 
 
-def _read_election_versions(spark: SparkSession, table_dir: str, versions: list[tuple[str, int, str]]) -> DataFrame:
+def current_election_versions(spark: SparkSession, tables: UpsertTables) -> list[tuple[str, int, str]]:
+    """Per election with turnout rows, the batch and attempt that wrote its current ones."""
+    return _election_versions(spark, tables, _newest_batch(spark, tables))
+
+
+def read_election_versions(spark: SparkSession, table_dir: str, versions: list[tuple[str, int, str]]) -> DataFrame:
+    """Turnout rows of the given versions: election, batch and attempt."""
     paths = [f"{table_dir}/{BATCH}={b}/{ATTEMPT}={a}/election_date={e}" for e, b, a in versions]
     rows = spark.read.option("basePath", table_dir).schema(TURNOUT_VERSION_SCHEMA).parquet(*paths)
     return rows.select(*TURNOUT_COLUMNS)
@@ -275,10 +281,10 @@ def _read_election_versions(spark: SparkSession, table_dir: str, versions: list[
 
 def read_upsert_turnout(spark: SparkSession, tables: UpsertTables) -> DataFrame:
     """The maintained turnout table: each election's rows as the newest completed batch left them."""
-    versions = _election_versions(spark, tables, _newest_batch(spark, tables))
+    versions = current_election_versions(spark, tables)
     if not versions:
         raise FileNotFoundError(f"no completed batch under {tables.root}")
-    return _read_election_versions(spark, tables.turnout, versions)
+    return read_election_versions(spark, tables.turnout, versions)
 
 
 def _initial_turnout(registered: DataFrame) -> DataFrame:
@@ -379,7 +385,7 @@ class TurnoutUpsert:
             else:
                 parts = []
                 if prev:
-                    parts.append(_read_election_versions(spark, self.tables.turnout, prev))
+                    parts.append(read_election_versions(spark, self.tables.turnout, prev))
                 if fresh:
                     parts.append(_initial_turnout(self.registered).where(F.col("election_date").isin(*fresh)))
                 base = reduce(DataFrame.unionByName, parts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ballotlens.operators.buckets import registered_buckets, select_stats
 from ballotlens.operators.cleaning import clean_registry, clean_stats
+from ballotlens.operators.cube import add_changes, bucket_changes, turnout_cube
 from ballotlens.plans import queries as q
 from ballotlens.sources.listing import discover_elections
 from ballotlens.sources.tables import open_tables
@@ -23,8 +24,10 @@ from ballotlens.streaming import (
     compact_dedupe_table,
     read_dedupe_table,
     read_history_stream,
+    read_maintained_cube,
     read_upsert_qa,
     read_upsert_turnout,
+    refresh_cube,
     run_dedupe_stream,
     run_turnout_upsert,
 )
@@ -207,3 +210,54 @@ def test_stopped_compaction_loses_no_voter(spark):
     path = compact_dedupe_table(spark, f"{root}/log", f"{root}/snapshots")
     assert path is not None and voters() == everyone
     assert spark.read.parquet(path).count() == 20
+
+
+def test_stored_cube_equals_a_fresh_one_after_every_step(spark, folder):
+    root, landing, schema = _setup(spark, folder)
+    tables = open_tables(spark, folder)
+    elections = discover_elections(tables.stats_files)
+    registered = registered_buckets(select_stats(clean_stats(tables.voter_stats), elections))
+    upsert, cube = UpsertTables(f"{root}/tables"), f"{root}/cube"
+    assert refresh_cube(spark, upsert, cube) is None
+    with pytest.raises(FileNotFoundError):
+        read_maintained_cube(spark, cube)
+    for step, rows in enumerate(ARRIVALS):
+        land(spark, landing, step, rows)
+        stream = read_history_stream(spark, landing, schema)
+        run_turnout_upsert(stream, registered, clean_registry(tables.voter_registry), elections, upsert,
+                           f"{root}/checkpoint").awaitTermination()
+        if step == 1:
+            # A refresh that stopped before its table of versions counts for nothing.
+            spark.range(1).write.parquet(f"{cube}/cells/attempt=t9")
+        assert refresh_cube(spark, upsert, cube) is not None
+        # Nothing new has arrived since.
+        assert refresh_cube(spark, upsert, cube) is None
+        fresh = turnout_cube(read_upsert_turnout(spark, upsert))
+        stored = read_maintained_cube(spark, cube)
+        assert stored.columns == fresh.columns
+        assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
+
+
+def test_changes_of_buckets_reach_their_cells(spark):
+    """Buckets can come, go and change; null codes, odd counties and repeated rows are kept apart."""
+    schema = ("election_date string, county_desc string, party_cd string, race_code string, ethnic_code string, "
+              "sex_code string, age_group string, registered_count long, voted_count long, turnout_rate double")
+    row = lambda county, party, sex, registered, voted: ("2024-11-05", county, party, "W", "NL", sex, "a", registered, voted, None)
+    before = spark.createDataFrame([row("ASH", "DEM", "F", 5, 2), row("ASH", "REP", None, 3, 1), row("BAY", "DEM", "F", 4, 4),
+                                    row(None, "DEM", "F", 9, 9), row("ASH", "UNA", "M", 0, 0)], schema)
+    after = spark.createDataFrame([row("ASH", "DEM", "F", 5, 3), row(" ash ", None, None, 3, 1), row("ASH", "UNA", "M", 0, 0),
+                                   row("ASH", "LIB", "M", 0, 0), row("ASH", "LIB", "M", 0, 0), row(" ", "DEM", "F", 1, 1)], schema)
+    nothing = before.limit(0)
+    sums = ["election_date", "grouping_id", "county_desc", "party_cd", "sex_code", "registered", "voted"]
+    cells = lambda df: sorted(map(tuple, df.select(*sums).collect()), key=repr)
+    changes = bucket_changes(before, after)
+    assert {(r.county_desc, r.party_cd, r.registered, r.voted, r.buckets) for r in changes.collect()} == {
+        ("ASH", "DEM", 0, 1, 0), ("ASH", "REP", -3, -1, -1), ("ASH", None, 3, 1, 1), ("BAY", "DEM", -4, -4, -1),
+        ("ASH", "LIB", 0, 0, 2)}
+    empty = spark.createDataFrame([], "election_date string, grouping_id int, county_desc string, party_cd string, race_code string, "
+                                  "ethnic_code string, sex_code string, age_group string, registered long, voted long, buckets long")
+    stored = add_changes(empty, bucket_changes(nothing, before))
+    assert cells(stored) == cells(turnout_cube(before))
+    assert cells(add_changes(stored, changes)) == cells(turnout_cube(after))
+    assert bucket_changes(after, after).count() == 0
+    assert add_changes(stored, bucket_changes(before, nothing)).count() == 0
