@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ballotlens.llm.batches import slices_by_size
 from ballotlens.llm.components import connected_components, in_cells, merge
-from ballotlens.operators.sizing import broadcast_if_small
+from ballotlens.operators.sizing import broadcast_if_small, join_in_parts
 from ballotlens.sources.workspace import work_folder
 
 # Rows of two numbers that may be sent to every task (about 50 MB).
@@ -311,7 +311,11 @@ def _compared(texts: DataFrame, cells: DataFrame, words: int, percent: int) -> D
 
     # Each text is read once, however many cells it goes to.
     places = cells.groupBy("key", "first").agg(F.collect_list(F.struct("component", "cell", "asked")).alias("places"))
-    held = _shingles_of(texts.join(broadcast_if_small(places.checkpoint(), SMALL_TABLE // 10), "first"), words)
+    places = places.checkpoint()
+    if places.count() > SMALL_TABLE // 10:
+        # Only the texts that are compared are shuffled.
+        texts = join_in_parts(texts, places.select("first").distinct().checkpoint(), "first", SMALL_TABLE)
+    held = _shingles_of(texts.join(broadcast_if_small(places, SMALL_TABLE // 10), "first"), words)
     held = held.select("key", "shingles", F.inline("places")).repartition("component", "cell")
     return held.sortWithinPartitions("component", "cell", "key").mapInPandas(by_shingles, "a long, b long")
 
@@ -374,7 +378,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     indexed = indexed.where("times is null or doc_id <=> chosen")
     entries = indexed.select("key", "size", "sketch", F.explode("segments").alias("segment"))
     shared = entries.groupBy("segment").agg(F.count("*").alias("sets")).where("sets > 1").checkpoint()
-    buckets = in_cells(entries.join(broadcast_if_small(shared, SMALL_TABLE), "segment"), "segment", "sets", "key", BLOCK)
+    buckets = in_cells(join_in_parts(entries, shared, "segment", SMALL_TABLE), "segment", "sets", "key", BLOCK)
     buckets = buckets.select("segment", "cell", "key", "size", "sketch").repartition("segment", "cell")
 
     def by_sketch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -172,6 +172,29 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, words, percent,
     assert similar_documents(documents(spark, texts).limit(0), words, percent).count() == 0
 
 
+def test_more_shared_segments_than_fit_a_broadcast_move_no_index(spark, monkeypatch):
+    """Index entries meet the shared segments where they lie, and the groups stay the same."""
+    texts = [" ".join(f"t{k % 12}w{i}" for i in range(60)) + (" end" if k > 11 else "") for k in range(24)]
+    found = lambda: sorted(map(tuple, similar_documents(documents(spark, texts), 3, 80).collect()))
+    plans, in_cells = [], jaccard.in_cells
+
+    def noted(rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return in_cells(rows, *rest)
+
+    want = found()
+    assert [row[2] for row in want] == [k % 12 for k in range(24)]
+    monkeypatch.setattr(jaccard, "SMALL_TABLE", 20)
+    monkeypatch.setattr(jaccard, "in_cells", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table that is truly large
+    try:
+        assert found() == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "segment" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(500, 700)] + [(3, 3), (None, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
