@@ -19,6 +19,8 @@ from ballotlens.sources.tables import open_tables
 from ballotlens.sources.workspace import new_run_id, run_path, work_folder
 
 CODES = ("party_cd", "race_code", "ethnic_code", "sex_code")
+# Archived rows that one task puts in order by person.
+ROWS_IN_TASK = 200_000
 FULL_LABEL = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
@@ -99,11 +101,13 @@ def registration_flows(spark: SparkSession, folder: str) -> DataFrame:
     """How many people joined, left or stayed between each two archives in a row, by county and party before and after.
 
     Each person's row stands once for the archive it is in and once as the earlier state of
-    the next one; both are brought together by grouping, without joining archives.
+    the next one; both are brought together by grouping, without joining archives.  Rows
+    are shuffled once, by person, into tasks of bounded size.
     """
-    snapshots = clean_snapshots(open_tables(spark, folder).read("registry_snapshots"))
+    archive = open_tables(spark, folder).read("registry_snapshots")
+    snapshots, tasks = clean_snapshots(archive), archive.count() // ROWS_IN_TASK + 1
     order = lambda c: (F.col(c).isNull().alias(f"no_{c}"), F.col(c))
-    people = snapshots.groupBy("snapshot_dt", "ncid").agg(F.min(F.struct(*order("county_desc"), *order("party_cd"))).alias("held"))
+    people = snapshots.repartition(tasks, "ncid").groupBy("snapshot_dt", "ncid").agg(F.min(F.struct(*order("county_desc"), *order("party_cd"))).alias("held"))
     # One row a snapshot, so one task can order them.
     days = snapshots.select("snapshot_dt").distinct()
     in_order = Window.orderBy("snapshot_dt")

@@ -4,6 +4,7 @@ The voters, places and counts are made up for the test.
 """
 
 import datetime as dt
+import re
 
 from ballotlens.plans import rolls, trends
 from ballotlens.plans.neighbours import neighbouring_precincts, precinct_borders
@@ -47,6 +48,16 @@ def test_people_who_join_leave_and_return(spark):
     }
 
 
+def test_people_are_shuffled_once_into_tasks_of_bounded_size(spark, monkeypatch):
+    folder = write_tables(spark)
+    archives(spark, folder, [(f"202{k % 3}-01-01", f"A{k % 4}", "ASH", "DEM") for k in range(12)])
+    monkeypatch.setattr(rolls, "ROWS_IN_TASK", 2)
+    flows = rolls.registration_flows(spark, folder)
+    by_person = re.findall(r"hashpartitioning\(([^)]*ncid[^)]*)\)", flows._jdf.queryExecution().executedPlan().toString())
+    assert [re.sub(r"#\d+", "", keys) for keys in by_person] == ["ncid, 7"]
+    assert {(r.snapshot_dt, r.status, r.people) for r in flows.collect()} == {("2021-01-01", "stayed", 4), ("2022-01-01", "stayed", 4)}
+
+
 def test_only_a_common_side_makes_neighbours(spark):
     square = lambda x, y: [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1), (x, y)]
     rows = [
