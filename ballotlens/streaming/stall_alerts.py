@@ -52,7 +52,8 @@ def run_arrival_counts(
         new = changed.where("first_batch = last_batch").groupBy("election_date", "day").agg(F.count(F.lit(1)).alias("new_voters"))
         counts = _newest(spark, table_dir, ARRIVALS_SCHEMA, before=name).unionByName(new)
         counts = counts.groupBy("election_date", "day").agg(F.sum("new_voters").alias("new_voters"))
-        counts.coalesce(1).write.parquet(f"{table_dir}/{name}{new_attempt_id()}")
+        # A shuffle into one file, since coalesce would leave all counting to one task.
+        counts.repartition(1).write.parquet(f"{table_dir}/{name}{new_attempt_id()}")
 
     writer = seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(add)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
