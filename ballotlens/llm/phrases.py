@@ -43,11 +43,30 @@ def fingerprint(text: str | None, hashes: int = HASHES) -> str:
 def likeness(one: str | None, other: str | None, hashes: int = HASHES) -> float:
     """Estimated share of common phrases, from 0 to 1.  Two empty fingerprints are alike."""
     a, b = (np.frombuffer(bytes.fromhex(x or ""), ">u4") for x in (one, other))
-    if not len(a) and not len(b):
-        return 1.0
-    smallest = np.union1d(a, b)[:hashes]
-    both = np.intersect1d(a, b, assume_unique=True)
-    return float(np.isin(smallest, both, assume_unique=True).mean())
+    # A fingerprint holds no hash twice, so equal neighbours are a common hash.
+    merged = np.concatenate((a, b), dtype=np.uint32)
+    merged.sort()
+    common = merged[1:] == merged[:-1]
+    distinct = len(merged) - np.count_nonzero(common)
+    if distinct > hashes:
+        # The common hashes among the smallest ones: each takes two places, and one of the count.
+        places = np.flatnonzero(common)
+        return np.count_nonzero(places - np.arange(len(places)) < hashes) / hashes
+    return np.count_nonzero(common) / distinct if distinct else 1.0
+
+
+def fingerprint_rows(*texts: pa.Array) -> pa.Array:
+    """The fingerprints of each row's texts, joined by spaces.
+
+    Of a batch's texts, Python holds those of one row and its neighbour at a time.
+    """
+    known: dict[str, str] = {}
+    rows = []
+    for values in zip(*texts):
+        row = [value.as_py() or "" for value in values]
+        known = {t: known.get(t) or fingerprint(t) for t in row}
+        rows.append(" ".join(known[t] for t in row))
+    return pa.array(rows, pa.string())
 
 
 def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -59,12 +78,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     @F.arrow_udf("string")
     def prints(*texts: pa.Array) -> pa.Array:
-        known: dict[str, str] = {}
-        rows = []
-        for row in zip(*(t.to_pylist() for t in texts)):
-            known = {t: known.get(t) or fingerprint(t) for t in (x or "" for x in row)}
-            rows.append(" ".join(known[t or ""] for t in row))
-        return pa.array(rows, pa.string())
+        return fingerprint_rows(*texts)
 
     split = docs.withColumn("__prints", F.split(prints(*map(F.col, columns)), " "))
     return split.withColumns({name: F.col("__prints")[k] for k, name in enumerate(columns.values())}).drop("__prints")

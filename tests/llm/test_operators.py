@@ -8,8 +8,10 @@ import hashlib
 import os
 import random
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from ballotlens.llm.components import connected_components
 from ballotlens.llm.host_paths import extract_main_text
 from ballotlens.llm.jaccard import similar_documents
 from ballotlens.llm.mixture import mix_sources
-from ballotlens.llm.phrases import fingerprint, likeness
+from ballotlens.llm.phrases import fingerprint, fingerprint_rows, likeness
 from ballotlens.llm.queries import rank_file
 from ballotlens.llm.sharding import propagate, shard_documents
 from ballotlens.llm.token_tree import TokenTree, apply_edits, build_trees
@@ -298,6 +300,29 @@ def test_fingerprints_tell_edits_from_other_texts():
     assert fingerprint(None) == fingerprint("") == "" and likeness("", "") == 1.0 and likeness("", fingerprint("a")) == 0.0
 
 
+def test_a_batch_of_texts_is_fingerprinted_row_by_row():
+    """Python never holds the texts of a whole batch."""
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abcde ", k=10_000)) for _ in range(200)]
+    batch = pa.array(texts), pa.array([None, *texts[1:]])
+    tracemalloc.start()
+    found = fingerprint_rows(*batch).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0] == fingerprint(texts[0]) + " " and found[7] == " ".join([fingerprint(texts[7])] * 2)
+    assert peak < sum(map(len, texts)) / 2 + sum(map(len, found))
+
+
+def test_likeness_is_the_share_of_common_hashes_among_the_smallest():
+    draw = random.Random(8)
+    for _ in range(300):
+        one, other = ({draw.randrange(300) for _ in range(draw.choice([0, 1, 90, 300]))} for _ in range(2))
+        one, other = sorted(one)[:128], sorted(other)[:128]
+        smallest = sorted({*one, *other})[:128]
+        expected = sum(h in one and h in other for h in smallest) / len(smallest) if smallest else 1.0
+        assert likeness(*("".join(f"{h:08x}" for h in hashes) for hashes in (one, other))) == expected
+
+
 def test_main_text_by_host_consensus(spark):
     body = "<p>Running text of the story, &amp; more of it.</p><p>A second\n   paragraph&nbsp;here.</p>"
     page = lambda story, extra: (
