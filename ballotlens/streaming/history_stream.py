@@ -45,7 +45,7 @@ from ballotlens.operators import buckets, quality
 from ballotlens.operators.cleaning import clean_history
 from ballotlens.operators.voters import REGISTRY_ATTRIBUTES, enrich_votes, matched_voters
 from ballotlens.schemas import KEY, TURNOUT_COLUMNS
-from ballotlens.sources.workspace import newest_complete
+from ballotlens.sources.workspace import checkpoint_root, newest_complete
 
 BATCH = "batch"
 ATTEMPT = "attempt"
@@ -88,6 +88,40 @@ def _append_changes(log_dir: str):
     return write
 
 
+def changed_voters(spark: SparkSession, votes: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Voters of a batch that ``log`` doesn't hold yet, or holds with another county than the smallest now.
+
+    ``votes`` come from :func:`election_votes`; ``log`` has the rows of earlier batches.
+    Both meet in one aggregation, and only elections that the batch has votes for are read
+    from the log.  Output: ``election_date, ncid, election_year, prior_county, seen,
+    voted_county_desc``.
+    """
+    if log is None:
+        log = spark.createDataFrame([], "election_date string, ncid string, voted_county_desc string")
+    else:
+        # One row per election.
+        elections = [row["election_date"] for row in votes.select("election_date").distinct().collect()]
+        log = log.where(F.col("election_date").isin(elections))
+    keys = ("election_date", "ncid")
+    # A stream's own session runs without adaptive execution.  The log comes first, as
+    # a union runs in the session of its first table.
+    rows = log.select(*keys, F.col("voted_county_desc").alias("prior_county"), F.lit(True).alias("seen")).unionByName(
+        votes.select(*keys, "election_year", "county_desc", F.lit(True).alias("arrived")), allowMissingColumns=True
+    )
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.max("election_year").alias("election_year"),
+            F.min("prior_county").alias("prior_county"),
+            F.coalesce(F.max("seen"), F.lit(False)).alias("seen"),
+            F.max("arrived").alias("arrived"),
+            F.least(F.min("county_desc"), F.min("prior_county")).alias("voted_county_desc"),
+        )
+        .where(F.col("arrived") & (~F.col("seen") | ~F.col("voted_county_desc").eqNullSafe(F.col("prior_county"))))
+        .drop("arrived")
+    )
+
+
 def run_dedupe_stream(
     history_stream: DataFrame,
     elections: DataFrame,
@@ -314,49 +348,20 @@ class TurnoutUpsert:
         self.registry = registry.select("ncid", *REGISTRY_ATTRIBUTES)
         self.elections = elections
 
-    def _prior_voters(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """Per voter of ``keys``: the smallest county logged by earlier
-        batches.  The log is partitioned by election, and semi-joined to the
-        batch's voters before it is aggregated, so elections the batch does
-        not touch are pruned and only its voters' rows are grouped."""
+    def _voter_log(self, batch_id: int) -> DataFrame | None:
+        """What earlier batches logged, if there are any."""
         if _newest_batch(self.spark, self.tables, batch_id) is None:
-            return self.spark.createDataFrame([], "election_date string, ncid string, prior_county string, seen boolean")
-        return (
-            _dedupe_rows(self.spark, self.tables.voters, self.tables.voter_snapshots, upto=batch_id - 1)
-            .join(keys, ["election_date", "ncid"], "left_semi")
-            .groupBy("election_date", "ncid")
-            .agg(F.min("voted_county_desc").alias("prior_county"))
-            .withColumn("seen", F.lit(True))
-        )
+            return None
+        return _dedupe_rows(self.spark, self.tables.voters, self.tables.voter_snapshots, upto=batch_id - 1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt_id()
-        incoming = election_votes(batch, self.elections).groupBy("election_date", "election_year", "ncid").agg(
-            F.min("county_desc").alias("batch_county")
-        )
-        prior = self._prior_voters(incoming.select("election_date", "ncid"), batch_id)
-        merged = incoming.join(prior, ["election_date", "ncid"], "left").select(
-            "election_date",
-            "election_year",
-            "ncid",
-            F.col("prior_county"),
-            F.coalesce(F.col("seen"), F.lit(False)).alias("seen"),
-            F.least(F.col("batch_county"), F.col("prior_county")).alias("voted_county_desc"),
-        )
-        changes = merged.where(
-            ~F.col("seen") | ~F.col("voted_county_desc").eqNullSafe(F.col("prior_county"))
-        ).persist()
-        try:
-            self._write_batch(changes, batch_id, attempt)
-        finally:
-            changes.unpersist()
-
-    def _write_batch(self, changes: DataFrame, batch_id: int, attempt: str) -> None:
-        enriched = enrich_votes(changes, self.registry).persist()
-        try:
-            self._write_outputs(changes, enriched, batch_id, attempt)
-        finally:
-            enriched.unpersist()
+        votes = election_votes(batch, self.elections)
+        # Checkpoints keep the few partitions that adaptive execution leaves, cached tables don't;
+        # every partition adds a file for each election to the log.
+        checkpoint_root(self.spark)
+        changes = changed_voters(self.spark, votes, self._voter_log(batch_id)).checkpoint()
+        self._write_outputs(changes, enrich_votes(changes, self.registry).checkpoint(), batch_id, attempt)
 
     def _write_outputs(self, changes: DataFrame, enriched: DataFrame, batch_id: int, attempt: str) -> None:
         spark = self.spark
@@ -456,15 +461,20 @@ def run_turnout_upsert(
     all three are read whole, and denominators are fixed by the first batch.
     After each micro-batch the QA table holds a new version and every
     election that gained voters has new turnout rows; read them with
-    :func:`read_upsert_turnout` and :func:`read_upsert_qa`.  The registry is
-    written once at the start, so no batch cleans it again, and
+    :func:`read_upsert_turnout` and :func:`read_upsert_qa`.  The registry and the
+    denominators are written once at the start, so no batch computes them again, and
     :func:`compact_dedupe_table` can fold the voter log at any time.
     """
     spark = history_stream.sparkSession
-    staged = f"{tables.root}/registry/{new_attempt_id()}"
-    registry.write.parquet(staged)
-    registry = spark.read.parquet(staged)
-    upsert = TurnoutUpsert(spark, tables, registered, registry, elections)
+
+    def staged(table: DataFrame, name: str) -> DataFrame:
+        path = f"{tables.root}/{name}/{new_attempt_id()}"
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    upsert = TurnoutUpsert(spark, tables, staged(registered, "registered"), staged(registry, "registry"), elections)
+    # A batch is read with all columns of its stream, whichever are used.
+    history_stream = history_stream.select("election_lbl", "ncid", "county_desc")
     writer = history_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
