@@ -8,9 +8,10 @@ votes may arrive years after election day and are never dropped.
 Two jobs are offered.
 
 ``run_dedupe_stream`` keeps one row per (election, voter) with the smallest
-non-NULL county seen so far.  A streaming aggregation holds that state; each
-micro-batch emits the rows it changed, which are appended to a log
-partitioned by election and batch.  Because
+non-NULL county seen so far.  That state is a log on disk, partitioned by
+election and batch, so it may outgrow the executors' memory.  Each micro-batch
+is compared with the log of earlier batches and appends the voters that are new
+or whose county got smaller.  Because
 ``min`` is idempotent, a batch replayed after a failure may append the same
 rows again without changing the table, which is the minimum over the log.
 
@@ -133,18 +134,19 @@ def run_dedupe_stream(
     """Start the continuous per-voter dedupe.
 
     ``history_stream`` is a streaming vote-history DataFrame.  The state is
-    the streaming aggregation ``min(county)`` per (election, voter); updated
-    rows are appended to ``table_dir``.  With ``available_now`` the query
+    the log in ``table_dir``, to which each batch appends its new and updated
+    voters.  With ``available_now`` the query
     processes what has landed and stops; otherwise it keeps running.
     """
-    state = election_votes(history_stream, elections).groupBy("election_date", "ncid").agg(
-        F.min("county_desc").alias("voted_county_desc")
-    )
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_changes(table_dir))
-    )
+    spark = history_stream.sparkSession
+    append = _append_changes(table_dir)
+
+    def update(votes: DataFrame, batch_id: int) -> None:
+        log = _dedupe_rows(spark, table_dir, None, upto=batch_id - 1) if batch_id else None
+        append(changed_voters(spark, votes, log).select("election_date", "ncid", "voted_county_desc"), batch_id)
+
+    votes = election_votes(history_stream, elections)
+    writer = votes.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -282,3 +282,17 @@ def test_a_small_batch_adds_few_files_to_the_voter_log(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(spark.read.parquet(where.voters).inputFiles()) == 1
     assert [r.voted_count for r in read_upsert_turnout(spark, where).collect()] == [300]
+
+
+def test_dedupe_stream_keeps_its_state_in_the_log(spark, folder):
+    """No state is held in memory, and a batch logs only voters that are new or whose county got smaller."""
+    root, landing, schema = _setup(spark, folder)
+    elections = discover_elections(open_tables(spark, folder).stats_files)
+    for step, rows in enumerate(ARRIVALS):
+        land(spark, landing, step, rows)
+        query = run_dedupe_stream(read_history_stream(spark, landing, schema), elections, f"{root}/table", f"{root}/checkpoint")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    logged = spark.read.parquet(f"{root}/table").groupBy("batch").agg(F.sort_array(F.collect_list("ncid"))).collect()
+    assert {tuple(map(str, row)) for row in logged} == {
+        ("0", "['B1', 'B2', 'B3']"), ("1", "['B1', 'B1']"), ("2", "['B2', 'B3', 'B9']")}
